@@ -44,15 +44,19 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def segment_design(df: DataFrame, keys: Sequence[str], target: str,
-                   candidates: Sequence[str], passthrough: Sequence[str] = ()) -> DataFrame:
+                   candidates: Sequence[str], passthrough: Sequence[str] = (),
+                   allowed: dict | None = None) -> DataFrame:
     """Rows usable for a fit of ``target`` on ``candidates`` per segment.
 
     A predictor null in every row of a segment is left out of that segment
     (``used`` mask, one flag per candidate, and its values set to 0); rows
-    with a null target or a null used predictor are skipped.
+    with a null target or a null used predictor are skipped. ``allowed``
+    optionally maps a candidate to a boolean column restricting the segments
+    that may use it.
     """
     seg = Window.partitionBy(*keys)
-    has = {c: F.count(c).over(seg) > 0 for c in candidates}
+    allowed = allowed or {}
+    has = {c: (F.count(c).over(seg) > 0) & allowed.get(c, F.lit(True)) for c in candidates}
     marked = df.select(*keys, *passthrough, F.col(target).cast("double").alias(target),
                        *[F.col(c).cast("double").alias(c) for c in candidates],
                        *[has[c].alias(f"_has_{i}") for i, c in enumerate(candidates)])
@@ -70,19 +74,60 @@ def segment_design(df: DataFrame, keys: Sequence[str], target: str,
 def segment_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """Count, means and centred cross-products (upper triangle, row-major)
-    per segment and ``by`` group."""
+    per segment and ``by`` group.
+
+    Two stages: each input partition reduces its rows to partial moments per
+    group (``mapInPandas``, no shuffle), then the partials of a group are
+    pooled with the parallel update of means and co-moments. A group's pooling
+    step holds at most one partial per input partition, never its rows, and
+    each partial is (p + 1)^2 numbers whatever the row count.
+    """
+    import numpy as np
+
+    ship_package(design.sparkSession)
     cols = list(columns)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    agg = design.groupBy(*keys, *by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array(*[F.avg(c) for c in cols]).alias("means"),
-        F.array(*[F.coalesce(F.covar_samp(cols[i], cols[j]), F.lit(0.0)) for i, j in pairs])
-        .alias("_cov"),
-        F.first("used").alias("used"),
-    )
-    return agg.select(*keys, *by, "n", "means",
-                      F.transform("_cov", lambda v: v * (F.col("n") - 1)).alias("comoments"),
-                      "used")
+    group_cols = list(keys) + list(by)
+    m = len(cols)
+    iu = np.triu_indices(m)
+    types = dict(design.dtypes)
+    schema = ", ".join(f"{c} {types[c]}" for c in group_cols) + (
+        ", n bigint, means array<double>, comoments array<double>, used array<boolean>")
+    out_cols = group_cols + ["n", "means", "comoments", "used"]
+
+    def partial(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            records = []
+            for _, g in pdf.groupby(group_cols, sort=False, dropna=False):
+                x = g[cols].to_numpy(dtype=float)
+                mu = x.mean(axis=0)
+                d = x - mu
+                c = d.T @ d
+                first = g.iloc[0]
+                rec = {k: first[k] for k in group_cols}
+                rec.update(n=len(x), means=mu.tolist(), comoments=c[iu].tolist(),
+                           used=list(first["used"]))
+                records.append(rec)
+            yield pd.DataFrame.from_records(records, columns=out_cols)
+
+    def pool(pdf):
+        n = pdf["n"].to_numpy(dtype=float)
+        means = np.stack([np.asarray(v, dtype=float) for v in pdf["means"]])
+        co = np.stack([np.asarray(v, dtype=float) for v in pdf["comoments"]])
+        total = n.sum()
+        mu = (n[:, None] * means).sum(axis=0) / total
+        d = means - mu
+        outer = np.einsum("ki,kj->kij", d, d)[:, iu[0], iu[1]]
+        c = co.sum(axis=0) + (n[:, None] * outer).sum(axis=0)
+        first = pdf.iloc[0]
+        rec = {k: first[k] for k in group_cols}
+        rec.update(n=int(total), means=mu.tolist(), comoments=c.tolist(),
+                   used=list(first["used"]))
+        return pd.DataFrame.from_records([rec], columns=out_cols)
+
+    partials = design.select(*group_cols, *cols, "used").mapInPandas(partial, schema)
+    return partials.groupBy(*group_cols).applyInPandas(pool, schema)
 
 
 def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],
