@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mixmodel import config
 from mixmodel.operators import design, models, regression
 from mixmodel.plans.study import Study
+from mixmodel.session import cut_lineage
 
 KEYS = list(config.SEGMENT_KEYS)
 SEGMENT = KEYS[0]
@@ -95,6 +96,8 @@ def family_frames(study: Study, family: str,
     else:
         raise ValueError(f"unknown family {family!r}")
     rows = design.train_sample(rows, KEYS)
+    if study.materialise:
+        rows = cut_lineage(rows)
     return FamilyFrames(family, raw, rows, predictors or CANDIDATES[family], scaled)
 
 
@@ -109,14 +112,14 @@ def final_design(frames: FamilyFrames, spec: dict[str, tuple[str, ...]]) -> tupl
     train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET, predictors,
                                       passthrough=("week",),
                                       allowed=_allowed(spec, predictors))
-    return train, predictors
+    return cut_lineage(train), predictors
 
 
 def final_fit(study: Study, family: str) -> tuple[DataFrame, DataFrame, FamilyFrames, tuple]:
     """Coefficients of a family's final models on the training weeks."""
     frames = family_frames(study, family)
     train, predictors = final_design(frames, FINAL_MODELS[family])
-    coefs = models.fit_coefficients(train, KEYS, TARGET, predictors)
+    coefs = cut_lineage(models.fit_coefficients(train, KEYS, TARGET, predictors))
     return coefs, train, frames, predictors
 
 
@@ -141,7 +144,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in FAMILIES:
         frames = family_frames(study, family)
         train, predictors = final_design(frames, FINAL_MODELS[family])
-        mom = models.moments_for(train, KEYS, TARGET, predictors)
+        mom = cut_lineage(models.moments_for(train, KEYS, TARGET, predictors))
         stats = models.fit_statistics(train, KEYS, TARGET, predictors, moments=mom)
         coefs = models.fit_coefficients(train, KEYS, TARGET, predictors, moments=mom)
         test = frames.rows.filter(~F.col("is_train"))
@@ -224,9 +227,9 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     study = Study(spark, data_dir, materialise=True)
     frames = family_frames(study, family)
     predictors = frames.predictors
-    train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET, predictors,
-                                      passthrough=("week",))
-    chosen = models.select_and_fit(train, KEYS, TARGET, predictors)
+    train = cut_lineage(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
+                                                  predictors, passthrough=("week",)))
+    chosen = cut_lineage(models.select_and_fit(train, KEYS, TARGET, predictors))
     cmap = regression.coefficients_map(chosen, KEYS)
     test = frames.rows.filter(~F.col("is_train"))
     scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
@@ -241,6 +244,7 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
                            lambda u, c: u & F.coalesce(F.array_contains("_terms", c), F.lit(False)))
     ).drop("_terms")
     folds = design.assign_folds(restricted, KEYS)
+    folds = cut_lineage(folds)
     cv = models.cross_validated_coefficients(folds, KEYS, TARGET, predictors)
     cv_scored = regression.predict(folds, regression.coefficients_map(cv, KEYS + ["fold"]),
                                    KEYS + ["fold"], predictors)

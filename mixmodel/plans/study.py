@@ -81,8 +81,10 @@ class Study:
     # -- panels --------------------------------------------------------------
     @cached_property
     def panel(self) -> DataFrame:
-        df = panel.weekly_panel(self.tagged, self.nps, self.media, self.keys)
-        return cut_lineage(df) if self.materialise else df
+        """Weekly panel from the rollup. With ``materialise`` the rollup is
+        already cut, so rebuilding the panel costs a pass over a table of
+        segments x weeks x verticals rows, never the order lines."""
+        return panel.weekly_panel(self.tagged, self.nps, self.media, self.keys)
 
     @cached_property
     def lag_panel(self) -> DataFrame:
