@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mixmodel import config
 from mixmodel.functions import dates, prices
+from mixmodel.operators.joins import size_checked_broadcast
 
 # Columns the analysis keeps once identifiers and unused columns are dropped;
 # a null in any of them drops the line.
@@ -77,11 +78,11 @@ def flag_sale_days(lines: DataFrame, calendar: DataFrame, ts: str = "order_ts",
                    out: str = "special_sale") -> DataFrame:
     """1 when the order's date is a sale date, 0 when not, null without a time.
 
-    A left join to the distinct sale dates; the calendar is a few dozen rows,
-    so Spark broadcasts it by size (no fixed hint), and each line matches at
-    most one date.
+    A left join to the distinct sale dates, broadcast after a size check;
+    each line matches at most one date.
     """
-    cal = calendar.select(F.col("sale_date").alias("_sale_date"), F.lit(1).alias("_hit"))
+    cal = size_checked_broadcast(
+        calendar.select(F.col("sale_date").alias("_sale_date"), F.lit(1).alias("_hit")))
     joined = lines.join(cal, F.to_date(F.col(ts)) == F.col("_sale_date"), "left")
     flag = F.when(F.col(ts).isNotNull(), F.coalesce(F.col("_hit"), F.lit(0)))
     return joined.withColumn(out, flag.cast("int")).drop("_sale_date", "_hit")
@@ -124,9 +125,10 @@ REASONS: tuple[str, ...] = (
 def with_rejection_reason(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Tag each line with the first cleaning rule it fails, or 'kept'.
 
-    ``products`` holds the listed verticals; it is small and joined by size.
+    ``products`` holds the listed verticals; it is broadcast after a size check.
     """
-    listed = products.select(F.col("vertical").alias("_listed")).distinct()
+    listed = size_checked_broadcast(
+        products.select(F.col("vertical").alias("_listed")).distinct())
     joined = lines.join(listed, F.col("vertical") == F.col("_listed"), "left")
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:

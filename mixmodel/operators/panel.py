@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mixmodel import config
 from mixmodel.functions import prices
+from mixmodel.operators.joins import size_checked_broadcast
 
 # Additive measures of the rollup. Means are rebuilt as sum / lines.
 ROLLUP_SUMS: dict[str, str] = {
@@ -76,9 +77,10 @@ def product_tags(avg_mrp: DataFrame, products: DataFrame,
 def tag_rollup(rollup: DataFrame, tags: DataFrame) -> DataFrame:
     """Attach tags to rollup rows; lines of unlisted verticals drop.
 
-    The tag table has one row per vertical, so Spark broadcasts it by size.
+    The tag table has one row per listed vertical; it is broadcast after a
+    size check.
     """
-    return rollup.join(tags.drop("frequency", "avg_mrp"), "vertical")
+    return rollup.join(size_checked_broadcast(tags.drop("frequency", "avg_mrp")), "vertical")
 
 
 def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,
@@ -88,9 +90,16 @@ def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,
     Sums count lines (flags and tags are per line); means are plain means
     over lines; promoter score and spend take the week's largest monthly
     value. Lines of months missing from either monthly table drop.
+
+    The monthly tables are broadcast after a size check, so the rollup is not
+    shuffled for the joins; the aggregation combines map-side before its
+    single exchange. (Partitioning by the segment alone before aggregating
+    would spare the later window exchange, which moves only the panel's
+    segments x weeks rows, at the price of shuffling uncombined rollup rows.)
     """
-    enriched = (tagged.join(nps, ["year", "month"])
-                .join(media.select("year", "month", *config.CHANNELS), ["year", "month"]))
+    monthly_media = media.select("year", "month", *config.CHANNELS)
+    enriched = (tagged.join(size_checked_broadcast(nps), ["year", "month"])
+                .join(size_checked_broadcast(monthly_media), ["year", "month"]))
     aggs = [
         F.sum("gmv").cast("double").alias("gmv"),
         F.sum("units").cast("bigint").alias("units"),
