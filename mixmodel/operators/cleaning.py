@@ -75,14 +75,15 @@ def filter_revenue_bound(lines: DataFrame) -> DataFrame:
 
 
 def flag_sale_days(lines: DataFrame, calendar: DataFrame, ts: str = "order_ts",
-                   out: str = "special_sale") -> DataFrame:
+                   out: str = "special_sale", calendar_rows: int | None = None) -> DataFrame:
     """1 when the order's date is a sale date, 0 when not, null without a time.
 
-    A left join to the distinct sale dates, broadcast after a size check;
-    each line matches at most one date.
+    A left join to the distinct sale dates, broadcast behind a row bound
+    (``calendar_rows``, else a count); each line matches at most one date.
     """
     cal = size_checked_broadcast(
-        calendar.select(F.col("sale_date").alias("_sale_date"), F.lit(1).alias("_hit")))
+        calendar.select(F.col("sale_date").alias("_sale_date"), F.lit(1).alias("_hit")),
+        row_bound=calendar_rows)
     joined = lines.join(cal, F.to_date(F.col(ts)) == F.col("_sale_date"), "left")
     flag = F.when(F.col(ts).isNotNull(), F.coalesce(F.col("_hit"), F.lit(0)))
     return joined.withColumn(out, flag.cast("int")).drop("_sale_date", "_hit")
@@ -102,7 +103,8 @@ def with_line_features(lines: DataFrame) -> DataFrame:
 def clean_order_lines(lines: DataFrame, calendar: DataFrame,
                       segments: Sequence[str] | None = config.SEGMENTS,
                       start: tuple[int, int] = config.PERIOD_START,
-                      end: tuple[int, int] = config.PERIOD_END) -> DataFrame:
+                      end: tuple[int, int] = config.PERIOD_END,
+                      calendar_rows: int | None = None) -> DataFrame:
     """Scope to the analysed period and segments, drop invalid lines and
     derive the per-line features every later job uses.
 
@@ -113,7 +115,7 @@ def clean_order_lines(lines: DataFrame, calendar: DataFrame,
     valid = (scoped.withColumn("order_ts", dates.parse_order_time("order_date"))
              .filter(complete() & revenue_bound()))
     featured = with_line_features(valid)
-    return flag_sale_days(featured, calendar).select(*CLEAN_COLUMNS)
+    return flag_sale_days(featured, calendar, calendar_rows=calendar_rows).select(*CLEAN_COLUMNS)
 
 
 REASONS: tuple[str, ...] = (
@@ -122,13 +124,14 @@ REASONS: tuple[str, ...] = (
 )
 
 
-def with_rejection_reason(lines: DataFrame, products: DataFrame) -> DataFrame:
+def with_rejection_reason(lines: DataFrame, products: DataFrame,
+                          product_rows: int | None = None) -> DataFrame:
     """Tag each line with the first cleaning rule it fails, or 'kept'.
 
     ``products`` holds the listed verticals; it is broadcast after a size check.
     """
     listed = size_checked_broadcast(
-        products.select(F.col("vertical").alias("_listed")).distinct())
+        products.select(F.col("vertical").alias("_listed")).distinct(), row_bound=product_rows)
     joined = lines.join(listed, F.col("vertical") == F.col("_listed"), "left")
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:

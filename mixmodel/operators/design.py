@@ -21,17 +21,22 @@ def standardize(df: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
     """Z-score ``columns`` within each segment (n - 1 deviation, nulls
     ignored); a column constant in a segment or with fewer than two values is
     null there. ``keep`` columns are copied unchanged."""
-    seg = Window.partitionBy(*keys)
-    z = {c: F.try_divide(F.col(c) - F.avg(c).over(seg), F.stddev_samp(c).over(seg))
-         .cast("double").alias(c) for c in columns}
-    return df.select(*keys, *keep, *[z[c] for c in columns])
+    seg = "PARTITION BY " + ", ".join(f"`{k}`" for k in keys)
+    z = [f"CAST(try_divide(`{c}` - avg(`{c}`) OVER ({seg}), stddev_samp(`{c}`) OVER ({seg}))"
+         f" AS DOUBLE) AS `{c}`" for c in columns]
+    return df.selectExpr(*[f"`{k}`" for k in keys], *[f"`{c}`" for c in keep], *z)
+
+
+def _long(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """(keys, feature, value) with every column as double."""
+    typed = df.selectExpr(*[f"`{k}`" for k in keys],
+                          *[f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in columns])
+    return typed.unpivot(list(keys), list(columns), "feature", "value")
 
 
 def scaling_stats(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """(keys, feature, mean, sd) used by ``standardize``."""
-    long = df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in columns])))
+    long = _long(df, keys, columns)
     return long.groupBy(*keys, "feature").agg(F.avg("value").alias("mean"),
                                               F.stddev_samp("value").alias("sd"))
 
@@ -40,9 +45,7 @@ def drop_constant_features(df: DataFrame, keys: Sequence[str] = config.SEGMENT_K
                            columns: Sequence[str] = config.PANEL_PREDICTORS) -> DataFrame:
     """Per segment and predictor: whether it cannot be scaled (all non-null
     values equal, or fewer than two), and its distinct non-null count."""
-    long = df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-        for c in columns])))
+    long = _long(df, keys, columns)
     stats = long.groupBy(*keys, "feature").agg(
         F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
         F.count_distinct("value").alias("distinct_values"))

@@ -74,17 +74,19 @@ def product_tags(avg_mrp: DataFrame, products: DataFrame,
                          *[expr.alias(name) for name, expr in tags.items()])
 
 
-def tag_rollup(rollup: DataFrame, tags: DataFrame) -> DataFrame:
+def tag_rollup(rollup: DataFrame, tags: DataFrame, tag_rows: int | None = None) -> DataFrame:
     """Attach tags to rollup rows; lines of unlisted verticals drop.
 
     The tag table has one row per listed vertical; it is broadcast after a
     size check.
     """
-    return rollup.join(size_checked_broadcast(tags.drop("frequency", "avg_mrp")), "vertical")
+    side = size_checked_broadcast(tags.drop("frequency", "avg_mrp"), row_bound=tag_rows)
+    return rollup.join(side, "vertical")
 
 
 def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,
-                 keys: Sequence[str] = config.SEGMENT_KEYS) -> DataFrame:
+                 keys: Sequence[str] = config.SEGMENT_KEYS, nps_rows: int | None = None,
+                 media_rows: int | None = None) -> DataFrame:
     """The weekly panel: one row per (keys, week) holding at least one line.
 
     Sums count lines (flags and tags are per line); means are plain means
@@ -98,8 +100,9 @@ def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,
     segments x weeks rows, at the price of shuffling uncombined rollup rows.)
     """
     monthly_media = media.select("year", "month", *config.CHANNELS)
-    enriched = (tagged.join(size_checked_broadcast(nps), ["year", "month"])
-                .join(size_checked_broadcast(monthly_media), ["year", "month"]))
+    enriched = (tagged.join(size_checked_broadcast(nps, row_bound=nps_rows), ["year", "month"])
+                .join(size_checked_broadcast(monthly_media, row_bound=media_rows),
+                      ["year", "month"]))
     aggs = [
         F.sum("gmv").cast("double").alias("gmv"),
         F.sum("units").cast("bigint").alias("units"),

@@ -43,32 +43,39 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def segment_design(df: DataFrame, keys: Sequence[str], target: str,
                    candidates: Sequence[str], passthrough: Sequence[str] = (),
-                   allowed: dict | None = None) -> DataFrame:
+                   allowed: dict[str, str] | None = None) -> DataFrame:
     """Rows usable for a fit of ``target`` on ``candidates`` per segment.
 
     A predictor null in every row of a segment is left out of that segment
     (``used`` mask, one flag per candidate, and its values set to 0); rows
     with a null target or a null used predictor are skipped. ``allowed``
-    optionally maps a candidate to a boolean column restricting the segments
-    that may use it.
+    optionally maps a candidate to a SQL condition restricting the segments
+    that may use it. Expressions are built as SQL text: one projection per
+    step, whatever the number of candidates.
     """
-    seg = Window.partitionBy(*keys)
     allowed = allowed or {}
-    has = {c: (F.count(c).over(seg) > 0) & allowed.get(c, F.lit(True)) for c in candidates}
-    marked = df.select(*keys, *passthrough, F.col(target).cast("double").alias(target),
-                       *[F.col(c).cast("double").alias(c) for c in candidates],
-                       *[has[c].alias(f"_has_{i}") for i, c in enumerate(candidates)])
-    ok = F.col(target).isNotNull()
-    for i, c in enumerate(candidates):
-        ok = ok & (F.col(c).isNotNull() | ~F.col(f"_has_{i}"))
-    return marked.filter(ok).select(
-        *keys, *passthrough, target,
-        *[F.when(F.col(f"_has_{i}"), F.col(c)).otherwise(F.lit(0.0)).alias(c)
+    seg = ", ".join(_q(k) for k in keys)
+    head = [_q(k) for k in keys] + [_q(c) for c in passthrough]
+    has = [f"(count({_q(c)}) OVER (PARTITION BY {seg}) > 0) AND ({allowed.get(c, 'true')})"
+           for c in candidates]
+    marked = df.selectExpr(
+        *head, f"CAST({_q(target)} AS DOUBLE) AS {_q(target)}",
+        *[f"CAST({_q(c)} AS DOUBLE) AS {_q(c)}" for c in candidates],
+        *[f"{h} AS `_has_{i}`" for i, h in enumerate(has)])
+    ok = " AND ".join([f"{_q(target)} IS NOT NULL"] + [
+        f"({_q(c)} IS NOT NULL OR NOT `_has_{i}`)" for i, c in enumerate(candidates)])
+    used = ", ".join(f"`_has_{i}`" for i in range(len(candidates)))
+    return marked.filter(ok).selectExpr(
+        *head, _q(target),
+        *[f"CASE WHEN `_has_{i}` THEN {_q(c)} ELSE 0D END AS {_q(c)}"
           for i, c in enumerate(candidates)],
-        F.array(*[F.col(f"_has_{i}") for i in range(len(candidates))]).alias("used"),
-    )
+        f"array({used}) AS used" if candidates else "CAST(array() AS array<boolean>) AS used")
 
 
 def segment_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[str],
@@ -177,11 +184,11 @@ def predict(rows: DataFrame, coef_map: DataFrame, keys: Sequence[str],
     evaluated in codegen after a join on the segment keys.
     """
     joined = rows.join(coef_map, list(keys))
-    total = F.coalesce(F.try_element_at("coef", F.lit(config.INTERCEPT)), F.lit(0.0))
+    terms = [f"coalesce(try_element_at(coef, '{config.INTERCEPT}'), 0D)"]
     for c in predictors:
-        est = F.try_element_at("coef", F.lit(c))
-        total = total + F.when(est.isNotNull(), est * F.col(c)).otherwise(F.lit(0.0))
-    return joined.withColumn(out, total).drop("coef")
+        est = f"try_element_at(coef, '{c}')"
+        terms.append(f"CASE WHEN {est} IS NOT NULL THEN {est} * {_q(c)} ELSE 0D END")
+    return joined.withColumn(out, F.expr(" + ".join(terms))).drop("coef")
 
 
 def correlation_r2(df: DataFrame, keys: Sequence[str], actual: str = "actual",

@@ -12,8 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window
 
 from mixmodel import config
 
@@ -24,6 +23,12 @@ def series_window(keys: Sequence[str], order: str = "week"):
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def _spec(keys: Sequence[str], frame: str = "", order: str = "week") -> str:
+    """SQL window specification over a segment ordered by ``order``."""
+    part = ", ".join(f"`{k}`" for k in keys)
+    return f"(PARTITION BY {part} ORDER BY `{order}` {frame})"
+
+
 def adstock_reach(decay: float, precision: float = 1e-20) -> int | None:
     """Rows back beyond which ``decay**k`` is below ``precision``;
     None means the whole history matters."""
@@ -34,7 +39,7 @@ def adstock_reach(decay: float, precision: float = 1e-20) -> int | None:
     return int(math.ceil(math.log(precision) / math.log(decay)))
 
 
-def adstock_expr(x: str, keys: Sequence[str], decay: float = config.ADSTOCK_DECAY) -> Column:
+def adstock_expr(x: str, keys: Sequence[str], decay: float = config.ADSTOCK_DECAY) -> str:
     """``a[t] = x[t] + decay * a[t-1]`` from ``a = 0``, a null x read as 0.
 
     The recursion is a fold over the trailing frame; the frame stops where
@@ -42,24 +47,25 @@ def adstock_expr(x: str, keys: Sequence[str], decay: float = config.ADSTOCK_DECA
     bounded whatever the series length.
     """
     reach = adstock_reach(decay)
-    start = Window.unboundedPreceding if reach is None else -reach
-    frame = series_window(keys).rowsBetween(start, Window.currentRow)
-    values = F.collect_list(F.coalesce(F.col(x).cast("double"), F.lit(0.0))).over(frame)
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: v + F.lit(decay) * acc)
+    start = "UNBOUNDED PRECEDING" if reach is None else f"{reach} PRECEDING"
+    frame = _spec(keys, f"ROWS BETWEEN {start} AND CURRENT ROW")
+    return (f"aggregate(collect_list(coalesce(CAST(`{x}` AS DOUBLE), 0D)) OVER {frame}, 0D, "
+            f"(acc, v) -> v + {float(decay)!r}D * acc)")
 
 
 def adstock(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
             channels: Sequence[str] = config.CHANNELS,
             decay: float = config.ADSTOCK_DECAY) -> DataFrame:
     """Add ``<channel>_adstock`` for each channel."""
-    return panel.withColumns({f"{c}_adstock": adstock_expr(c, keys, decay) for c in channels})
+    return panel.selectExpr("*", *[f"{adstock_expr(c, keys, decay)} AS `{c}_adstock`"
+                                   for c in channels])
 
 
 def lag_columns(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
                 columns: Sequence[str] = LAGGED) -> DataFrame:
     """Previous row's value of each column, null on a segment's first row."""
-    w = series_window(keys)
-    return panel.withColumns({f"{c}_lag1": F.lag(c, 1).over(w) for c in columns})
+    w = _spec(keys)
+    return panel.selectExpr("*", *[f"lag(`{c}`, 1) OVER {w} AS `{c}_lag1`" for c in columns])
 
 
 def rolling_mean(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
@@ -67,11 +73,12 @@ def rolling_mean(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
                  widths: Sequence[int] = config.MA_WIDTHS) -> DataFrame:
     """Trailing mean over the current and k-1 previous rows, as ``ma_k``;
     null unless all k values exist."""
-    out = {}
+    out = []
     for k in widths:
-        frame = series_window(keys).rowsBetween(-(k - 1), Window.currentRow)
-        out[f"ma_{k}"] = F.when(F.count(column).over(frame) == k, F.avg(column).over(frame))
-    return panel.withColumns(out)
+        w = _spec(keys, f"ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW")
+        out.append(f"CASE WHEN count(`{column}`) OVER {w} = {k} "
+                   f"THEN avg(`{column}`) OVER {w} END AS `ma_{k}`")
+    return panel.selectExpr("*", *out)
 
 
 def impute_moving_average(df: DataFrame, radii: dict[str, int],
@@ -87,48 +94,47 @@ def impute_moving_average(df: DataFrame, radii: dict[str, int],
     come from running first/last windows, so the fill is exact with linear
     cost and no collected series.
     """
-    w = series_window(keys)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    pos = "_pos"
-    out = df.withColumn(pos, F.row_number().over(w))
+    before = _spec(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    after = _spec(keys, "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    out = df.selectExpr("*", f"row_number() OVER {_spec(keys)} AS `_pos`")
 
-    def point(c: str) -> Column:
-        return F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v")))
+    def point(c: str) -> str:
+        return f"CASE WHEN `{c}` IS NOT NULL THEN named_struct('p', `_pos`, 'v', `{c}`) END"
 
-    near = {}
+    near = []
     for c in radii:
-        near[f"_{c}_l1"] = F.last(point(c), ignorenulls=True).over(before)
-        near[f"_{c}_r1"] = F.first(point(c), ignorenulls=True).over(after)
-    out = out.withColumns(near)
-    second = {}
+        near += [f"last({point(c)}, true) OVER {before} AS `_{c}_l1`",
+                 f"first({point(c)}, true) OVER {after} AS `_{c}_r1`"]
+    out = out.selectExpr("*", *near)
+    second = []
     for c in radii:
-        second[f"_{c}_l2"] = F.last(F.when(F.col(c).isNotNull(), F.col(f"_{c}_l1")),
-                                    ignorenulls=True).over(before)
-        second[f"_{c}_r2"] = F.first(F.when(F.col(c).isNotNull(), F.col(f"_{c}_r1")),
-                                     ignorenulls=True).over(after)
-    out = out.withColumns(second)
+        second += [f"last(CASE WHEN `{c}` IS NOT NULL THEN `_{c}_l1` END, true) OVER {before}"
+                   f" AS `_{c}_l2`",
+                   f"first(CASE WHEN `{c}` IS NOT NULL THEN `_{c}_r1` END, true) OVER {after}"
+                   f" AS `_{c}_r2`"]
+    out = out.selectExpr("*", *second)
 
-    filled = {}
+    filled = []
     for c, r in radii.items():
-        frame = w.rowsBetween(-r, r)
-        cnt = F.count(c).over(frame)
-        total = F.sum(c).over(frame)
-        cands = F.filter(F.array(*[
-            F.struct(F.abs(F.col(f"_{c}_{s}.p") - F.col(pos)).alias("d"),
-                     F.col(f"_{c}_{s}.v").alias("v"))
-            for s in ("l1", "l2", "r1", "r2")
-        ]), lambda s: s["d"].isNotNull())
-        dists = F.array_sort(F.transform(cands, lambda s: s["d"]))
-        reach = F.when(F.size(dists) >= 2, F.element_at(dists, 2))
-        inside = F.filter(cands, lambda s: s["d"] <= reach)
-        wide = F.try_divide(F.aggregate(inside, F.lit(0.0), lambda a, s: a + s["v"]),
-                            F.size(inside).cast("double"))
-        filled[c] = (F.when(F.col(c).isNotNull(), F.col(c))
-                     .when(cnt >= 2, total / cnt)
-                     .otherwise(F.when(reach.isNotNull(), wide)))
-    helpers = [pos] + [f"_{c}_{s}" for c in radii for s in ("l1", "l2", "r1", "r2")]
-    return out.withColumns(filled).drop(*helpers)
+        frame = _spec(keys, f"ROWS BETWEEN {r} PRECEDING AND {r} FOLLOWING")
+        cands = ("filter(array(" + ", ".join(
+            f"named_struct('d', abs(`_{c}_{s}`.p - `_pos`), 'v', `_{c}_{s}`.v)"
+            for s in ("l1", "l2", "r1", "r2")) + "), s -> s.d IS NOT NULL)")
+        reach = (f"CASE WHEN size({cands}) >= 2 THEN "
+                 f"element_at(array_sort(transform({cands}, s -> s.d)), 2) END")
+        inside = f"filter({cands}, s -> s.d <= {reach})"
+        wide = (f"try_divide(aggregate({inside}, 0D, (a, s) -> a + s.v), "
+                f"CAST(size({inside}) AS DOUBLE))")
+        filled.append(
+            f"CASE WHEN `{c}` IS NOT NULL THEN `{c}` "
+            f"WHEN count(`{c}`) OVER {frame} >= 2 "
+            f"THEN sum(`{c}`) OVER {frame} / count(`{c}`) OVER {frame} "
+            f"WHEN ({reach}) IS NOT NULL THEN {wide} END AS `{c}`")
+    helpers = {"_pos"} | {f"_{c}_{s}" for c in radii for s in ("l1", "l2", "r1", "r2")}
+    kept = [f"`{c}`" for c in out.columns if c not in helpers and c not in radii]
+    order = [c for c in df.columns]
+    result = out.selectExpr(*kept, *filled)
+    return result.select(*order)
 
 
 def lag_inputs(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS) -> DataFrame:
@@ -149,12 +155,11 @@ def filled_lag_inputs(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEY
 def price_ratios(filled: DataFrame) -> DataFrame:
     """List price against last week and recent averages; relative change in
     discount. A null operand or a zero divisor gives null."""
-    out = {"list_price_wrt_lag1": F.try_divide(F.col("list_price"), F.col("list_price_lag1"))}
-    for k in config.MA_WIDTHS:
-        out[f"list_price_wrt_ma_{k}"] = F.try_divide(F.col("list_price"), F.col(f"ma_{k}"))
-    out["promotion_off_change"] = F.try_divide(
-        F.col("promotion_off") - F.col("promotion_off_lag1"), F.col("promotion_off_lag1"))
-    return filled.withColumns(out)
+    out = ["try_divide(list_price, list_price_lag1) AS list_price_wrt_lag1"]
+    out += [f"try_divide(list_price, ma_{k}) AS list_price_wrt_ma_{k}" for k in config.MA_WIDTHS]
+    out.append("try_divide(promotion_off - promotion_off_lag1, promotion_off_lag1) "
+               "AS promotion_off_change")
+    return filled.selectExpr("*", *out)
 
 
 def lag_panel(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mixmodel import config
 from mixmodel.operators import design, models, regression
 from mixmodel.plans.study import Study
-from mixmodel.session import cut_lineage
+from mixmodel.session import reuse
 
 KEYS = list(config.SEGMENT_KEYS)
 SEGMENT = KEYS[0]
@@ -97,13 +97,17 @@ def family_frames(study: Study, family: str,
         raise ValueError(f"unknown family {family!r}")
     rows = design.train_sample(rows, KEYS)
     if study.materialise:
-        rows = cut_lineage(rows)
+        rows = reuse(rows)
     return FamilyFrames(family, raw, rows, predictors or CANDIDATES[family], scaled)
 
 
-def _allowed(spec: dict[str, tuple[str, ...]], predictors) -> dict:
-    return {c: F.col(SEGMENT).isin([s for s, terms in spec.items() if c in terms])
-            for c in predictors}
+def _allowed(spec: dict[str, tuple[str, ...]], predictors) -> dict[str, str]:
+    """SQL condition per predictor: the segments whose final model uses it."""
+    out = {}
+    for c in predictors:
+        names = [s for s, terms in spec.items() if c in terms]
+        out[c] = (f"`{SEGMENT}` IN ({', '.join(repr(n) for n in names)})" if names else "false")
+    return out
 
 
 def final_design(frames: FamilyFrames, spec: dict[str, tuple[str, ...]]) -> tuple[DataFrame, tuple]:
@@ -112,14 +116,14 @@ def final_design(frames: FamilyFrames, spec: dict[str, tuple[str, ...]]) -> tupl
     train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET, predictors,
                                       passthrough=("week",),
                                       allowed=_allowed(spec, predictors))
-    return cut_lineage(train), predictors
+    return reuse(train), predictors
 
 
 def final_fit(study: Study, family: str) -> tuple[DataFrame, DataFrame, FamilyFrames, tuple]:
     """Coefficients of a family's final models on the training weeks."""
     frames = family_frames(study, family)
     train, predictors = final_design(frames, FINAL_MODELS[family])
-    coefs = cut_lineage(models.fit_coefficients(train, KEYS, TARGET, predictors))
+    coefs = reuse(models.fit_coefficients(train, KEYS, TARGET, predictors))
     return coefs, train, frames, predictors
 
 
@@ -144,7 +148,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     for family in FAMILIES:
         frames = family_frames(study, family)
         train, predictors = final_design(frames, FINAL_MODELS[family])
-        mom = cut_lineage(models.moments_for(train, KEYS, TARGET, predictors))
+        mom = reuse(models.moments_for(train, KEYS, TARGET, predictors))
         stats = models.fit_statistics(train, KEYS, TARGET, predictors, moments=mom)
         coefs = models.fit_coefficients(train, KEYS, TARGET, predictors, moments=mom)
         test = frames.rows.filter(~F.col("is_train"))
@@ -227,9 +231,9 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     study = Study(spark, data_dir, materialise=True)
     frames = family_frames(study, family)
     predictors = frames.predictors
-    train = cut_lineage(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
+    train = reuse(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
                                                   predictors, passthrough=("week",)))
-    chosen = cut_lineage(models.select_and_fit(train, KEYS, TARGET, predictors))
+    chosen = reuse(models.select_and_fit(train, KEYS, TARGET, predictors))
     cmap = regression.coefficients_map(chosen, KEYS)
     test = frames.rows.filter(~F.col("is_train"))
     scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
@@ -244,7 +248,7 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
                            lambda u, c: u & F.coalesce(F.array_contains("_terms", c), F.lit(False)))
     ).drop("_terms")
     folds = design.assign_folds(restricted, KEYS)
-    folds = cut_lineage(folds)
+    folds = reuse(folds)
     cv = models.cross_validated_coefficients(folds, KEYS, TARGET, predictors)
     cv_scored = regression.predict(folds, regression.coefficients_map(cv, KEYS + ["fold"]),
                                    KEYS + ["fold"], predictors)
@@ -280,8 +284,8 @@ def distributed_lag_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unpivot(df: DataFrame, columns, name: str, extra=()) -> DataFrame:
-    return df.select(*KEYS, *extra, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("term"), F.col(c).cast("double").alias(name)) for c in columns])))
+    typed = df.selectExpr(*KEYS, *extra, *[f"CAST(`{c}` AS DOUBLE) AS `{c}`" for c in columns])
+    return typed.unpivot([*KEYS, *extra], list(columns), "term", name)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -119,7 +119,8 @@ def flag_sale_days(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = inputs.order_lines.select(
         "order_item_id", dates.parse_order_time("order_date").alias("order_ts"))
     calendar = sheets.sale_calendar(inputs.sale_days)
-    return cleaning.flag_sale_days(lines, calendar).select("order_item_id", "special_sale")
+    return cleaning.flag_sale_days(lines, calendar, calendar_rows=inputs.sale_days.count()) \
+        .select("order_item_id", "special_sale")
 
 
 def sale_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,8 @@ def cleaning_rejections(spark: SparkSession, data_dir: str,
     scoped = inputs.order_lines.filter(
         dates.in_period() & cleaning.segment_filter(config.SEGMENTS))
     products = sheets.product_list(inputs.product_sheet)
-    tagged = cleaning.with_rejection_reason(scoped, products)
+    tagged = cleaning.with_rejection_reason(scoped, products,
+                                            product_rows=inputs.product_sheet.count())
     path = quarantine_path or scratch_path(spark, "order_lines_quarantine")
     stored = write_table(tagged.filter(F.col("reason") != "kept"), path,
                          partition_by=("reason",))

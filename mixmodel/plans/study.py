@@ -38,6 +38,14 @@ class Study:
         self.inputs = Inputs(spark, data_dir)
 
     # -- side tables -------------------------------------------------------
+    @cached_property
+    def sheet_rows(self) -> dict[str, int]:
+        """Row counts of the raw sheets; each shaped side table has at most
+        this many rows (12 per sheet row for the monthly score), which bounds
+        what the joins broadcast."""
+        return {name: getattr(self.inputs, name).count()
+                for name in ("sale_days", "nps_sheet", "media_sheet", "product_sheet")}
+
     @cached_property
     def calendar(self) -> DataFrame:
         return sheets.sale_calendar(self.inputs.sale_days)
@@ -58,7 +66,8 @@ class Study:
     @cached_property
     def clean(self) -> DataFrame:
         return cleaning.clean_order_lines(self.inputs.order_lines, self.calendar,
-                                          self.segments)
+                                          self.segments,
+                                          calendar_rows=self.sheet_rows["sale_days"])
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -76,7 +85,8 @@ class Study:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return panel.tag_rollup(self.rollup, self.tags)
+        return panel.tag_rollup(self.rollup, self.tags,
+                                tag_rows=self.sheet_rows["product_sheet"])
 
     # -- panels --------------------------------------------------------------
     @cached_property
@@ -84,7 +94,9 @@ class Study:
         """Weekly panel from the rollup. With ``materialise`` the rollup is
         already cut, so rebuilding the panel costs a pass over a table of
         segments x weeks x verticals rows, never the order lines."""
-        return panel.weekly_panel(self.tagged, self.nps, self.media, self.keys)
+        return panel.weekly_panel(self.tagged, self.nps, self.media, self.keys,
+                                  nps_rows=12 * self.sheet_rows["nps_sheet"],
+                                  media_rows=self.sheet_rows["media_sheet"])
 
     @cached_property
     def lag_panel(self) -> DataFrame:

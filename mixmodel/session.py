@@ -68,3 +68,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Cache a small intermediate that several branches of one plan read.
+
+    It is computed once, in the job that first needs it; a lost block is
+    recomputed from its lineage, which starts at a checkpoint. Used for
+    per-segment tables (designs, moments, fitted coefficients), whose size
+    is bounded by segments x weeks or segments x terms.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

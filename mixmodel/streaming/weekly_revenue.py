@@ -109,13 +109,14 @@ def start_weekly_revenue_stream(spark: SparkSession, source: str, calendar: Data
                                 keys: Sequence[str] = config.SEGMENT_KEYS,
                                 segments: Sequence[str] | None = config.SEGMENTS,
                                 max_files_per_trigger: int | None = None,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True,
+                                calendar_rows: int | None = None) -> StreamingQuery:
     """Start the stream over order-line Parquet files under ``source``."""
     reader = spark.readStream.schema(schemas.ORDER_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(stream_path(spark, source))
-    clean = cleaning.clean_order_lines(lines, calendar, segments)
+    clean = cleaning.clean_order_lines(lines, calendar, segments, calendar_rows=calendar_rows)
     writer = (weekly_totals(clean, keys).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(upsert_batch(table_dir, keys)))
@@ -129,9 +130,10 @@ def weekly_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     the maintained result table."""
     root = scratch_path(spark, "weekly_revenue_stream")
     table_dir, checkpoint_dir = os.path.join(root, "table"), os.path.join(root, "checkpoint")
-    calendar = sheets.sale_calendar(load(spark, data_dir, "sale_days"))
-    query = start_weekly_revenue_stream(spark, table_path(data_dir, "order_lines"), calendar,
-                                        table_dir, checkpoint_dir)
+    days = load(spark, data_dir, "sale_days")
+    query = start_weekly_revenue_stream(spark, table_path(data_dir, "order_lines"),
+                                        sheets.sale_calendar(days), table_dir, checkpoint_dir,
+                                        calendar_rows=days.count())
     query.awaitTermination()
     result = read_result(spark, table_dir)
     if result is None:
