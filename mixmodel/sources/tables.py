@@ -18,20 +18,31 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table by name with its declared schema."""
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+               null_value: str = "") -> DataFrame:
+    """Read one raw table by name with its declared schema.
+
+    CSV needs a header row; ``null_value`` is the export's text for a missing
+    cell (with the default, an empty cell and a quoted empty cell both read
+    as null).
+    """
     schema = schemas.TABLES[name]
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).option("nullValue", "").csv(path)
+        # Cells are read as exported: spaces are kept (they matter, e.g. in
+        # payment types) and a quoted empty cell is an empty string.
+        return (reader.option("header", True).option("nullValue", null_value)
+                .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
+                     null_value: str = "") -> DataFrame:
     """Order lines as exported; text stays text and nothing is cleaned."""
-    return read_table(spark, path, "order_lines", fmt)
+    return read_table(spark, path, "order_lines", fmt, null_value)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
