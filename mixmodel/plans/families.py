@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from mixmodel import config
 from mixmodel.operators import design, models, regression
 from mixmodel.plans.study import Study
-from mixmodel.session import reuse
 
 KEYS = list(config.SEGMENT_KEYS)
 SEGMENT = KEYS[0]
@@ -95,9 +94,7 @@ def family_frames(study: Study, family: str,
         scaled = False
     else:
         raise ValueError(f"unknown family {family!r}")
-    rows = design.train_sample(rows, KEYS)
-    if study.materialise:
-        rows = reuse(rows)
+    rows = study.intermediates.keep(design.train_sample(rows, KEYS))
     return FamilyFrames(family, raw, rows, predictors or CANDIDATES[family], scaled)
 
 
@@ -110,20 +107,21 @@ def _allowed(spec: dict[str, tuple[str, ...]], predictors) -> dict[str, str]:
     return out
 
 
-def final_design(frames: FamilyFrames, spec: dict[str, tuple[str, ...]]) -> tuple[DataFrame, tuple]:
+def final_design(study: Study, frames: FamilyFrames,
+                 spec: dict[str, tuple[str, ...]]) -> tuple[DataFrame, tuple]:
     """Training design of a family's final models (per-segment predictors)."""
     predictors = tuple(dict.fromkeys(c for terms in spec.values() for c in terms))
     train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET, predictors,
                                       passthrough=("week",),
                                       allowed=_allowed(spec, predictors))
-    return reuse(train), predictors
+    return study.intermediates.keep(train), predictors
 
 
 def final_fit(study: Study, family: str) -> tuple[DataFrame, DataFrame, FamilyFrames, tuple]:
     """Coefficients of a family's final models on the training weeks."""
     frames = family_frames(study, family)
-    train, predictors = final_design(frames, FINAL_MODELS[family])
-    coefs = reuse(models.fit_coefficients(train, KEYS, TARGET, predictors))
+    train, predictors = final_design(study, frames, FINAL_MODELS[family])
+    coefs = study.intermediates.keep(models.fit_coefficients(train, KEYS, TARGET, predictors))
     return coefs, train, frames, predictors
 
 
@@ -138,7 +136,7 @@ def final_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(coefs.join(weeks, KEYS).select(
             F.lit(family).alias("family"), *KEYS, "term", "estimate", "std_error", "p_value",
             "train_weeks"))
-    return _union(parts)
+    return study.intermediates.release(_union(parts))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,8 +145,8 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for family in FAMILIES:
         frames = family_frames(study, family)
-        train, predictors = final_design(frames, FINAL_MODELS[family])
-        mom = reuse(models.moments_for(train, KEYS, TARGET, predictors))
+        train, predictors = final_design(study, frames, FINAL_MODELS[family])
+        mom = study.intermediates.keep(models.moments_for(train, KEYS, TARGET, predictors))
         stats = models.fit_statistics(train, KEYS, TARGET, predictors, moments=mom)
         coefs = models.fit_coefficients(train, KEYS, TARGET, predictors, moments=mom)
         test = frames.rows.filter(~F.col("is_train"))
@@ -161,7 +159,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(family).alias("family"), *KEYS, F.col("n").alias("n_train"),
             F.col("r2").alias("train_r2"), F.col("adj_r2").alias("train_adj_r2"),
             "test_weeks", "test_r2"))
-    return _union(parts)
+    return study.intermediates.release(_union(parts))
 
 
 def elasticities(coefs: DataFrame, train: DataFrame, frames: FamilyFrames,
@@ -207,7 +205,7 @@ def elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
         e = elasticities(coefs, train, frames, predictors)
         parts.append(e.select(F.lit(family).alias("family"), *KEYS, "term", "elasticity",
                               "elasticity_raw", polarity().alias("polarity")))
-    return _union(parts)
+    return study.intermediates.release(_union(parts))
 
 
 def rank_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +229,10 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     study = Study(spark, data_dir, materialise=True)
     frames = family_frames(study, family)
     predictors = frames.predictors
-    train = reuse(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
-                                                  predictors, passthrough=("week",)))
-    chosen = reuse(models.select_and_fit(train, KEYS, TARGET, predictors))
+    keep = study.intermediates.keep
+    train = keep(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
+                                           predictors, passthrough=("week",)))
+    chosen = keep(models.select_and_fit(train, KEYS, TARGET, predictors))
     cmap = regression.coefficients_map(chosen, KEYS)
     test = frames.rows.filter(~F.col("is_train"))
     scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
@@ -248,7 +247,7 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
                            lambda u, c: u & F.coalesce(F.array_contains("_terms", c), F.lit(False)))
     ).drop("_terms")
     folds = design.assign_folds(restricted, KEYS)
-    folds = reuse(folds)
+    folds = keep(folds)
     cv = models.cross_validated_coefficients(folds, KEYS, TARGET, predictors)
     cv_scored = regression.predict(folds, regression.coefficients_map(cv, KEYS + ["fold"]),
                                    KEYS + ["fold"], predictors)
@@ -258,13 +257,13 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     e = elasticities(chosen, train, frames, predictors)
     out = (chosen.join(e, KEYS + ["term"], "left").join(test_r2, KEYS, "left")
            .join(cv_mse, KEYS, "left"))
-    return out.select(
+    return study.intermediates.release(out.select(
         F.lit(family).alias("family"), *KEYS, "term", "estimate", "std_error", "p_value", "vif",
         "elasticity", "elasticity_raw",
         F.when(F.col("term") != config.INTERCEPT, polarity()).alias("polarity"),
         F.col("n").alias("n_train"), F.col("r2").alias("train_r2"),
         F.col("adj_r2").alias("train_adj_r2"), "test_r2", "cv_mse", "n_candidates",
-        "n_after_aic")
+        "n_after_aic"))
 
 
 def linear_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixmodel import config
 from mixmodel.operators import cleaning, panel, timeseries
-from mixmodel.session import cut_lineage
+from mixmodel.session import Intermediates, cut_lineage
 from mixmodel.sources import sheets
 from mixmodel.sources.tables import Inputs
 
@@ -36,6 +36,7 @@ class Study:
         self.segments = segments
         self.materialise = materialise
         self.inputs = Inputs(spark, data_dir)
+        self.intermediates = Intermediates()
 
     # -- side tables -------------------------------------------------------
     @cached_property

@@ -70,14 +70,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Cache a small intermediate that several branches of one plan read.
-
-    It is computed once, in the job that first needs it; a lost block is
-    recomputed from its lineage, which starts at a checkpoint. Used for
-    per-segment tables (designs, moments, fitted coefficients), whose size
-    is bounded by segments x weeks or segments x terms.
+class Intermediates:
+    """Small tables one job reads from several branches of its plan.
+
+    ``keep`` caches a table so it is computed once; ``release`` stores the
+    job's result as a checkpoint in the shared folder and then drops every
+    cached table, so nothing stays pinned in memory after the job and later
+    jobs do not match their plans against stale cache entries. Kept tables
+    are per-segment tables (designs, moments, coefficients) bounded by
+    segments x weeks or segments x terms.
     """
-    from pyspark import StorageLevel
 
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self) -> None:
+        self._cached: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(df)
+        return df
+
+    def release(self, result: DataFrame) -> DataFrame:
+        out = cut_lineage(result) if self._cached else result
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+        return out
