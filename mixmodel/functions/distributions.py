@@ -72,3 +72,23 @@ def f_upper_p(f: float, df1: float, df2: float) -> float | None:
     if f <= 0:
         return 1.0
     return betainc_regularized(df2 / 2.0, df1 / 2.0, df2 / (df2 + df1 * f))
+
+
+def t_quantile(prob: float, df: float) -> float | None:
+    """The ``prob`` quantile of Student's t (``0.5 < prob < 1``), by
+    bisection on the two-sided tail: the q with P(|T| >= q) = 2 (1 - prob)."""
+    if df is None or df <= 0 or not 0.5 < prob < 1.0:
+        return None
+    tail = 2.0 * (1.0 - prob)
+    lo, hi = 0.0, 1.0
+    while t_two_sided_p(hi, df) > tail:
+        lo, hi = hi, hi * 2.0
+    for _ in range(200):
+        mid = 0.5 * (lo + hi)
+        if t_two_sided_p(mid, df) > tail:
+            lo = mid
+        else:
+            hi = mid
+        if hi - lo <= 1e-13 * hi:
+            break
+    return 0.5 * (lo + hi)

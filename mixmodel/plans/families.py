@@ -266,6 +266,27 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
         "n_after_aic"))
 
 
+def model_selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each family's model of each sub-category was reached.
+
+    For the four model jobs, on the same training weeks and candidates: the
+    aliased predictors set aside, every step of the AIC search and every
+    pruning drop, one row per step, so an analyst can audit why a predictor
+    is in or out of a final model.
+    """
+    study = Study(spark, data_dir, materialise=True)
+    parts = []
+    for family in FAMILIES:
+        frames = family_frames(study, family)
+        train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
+                                          frames.predictors, passthrough=("week",))
+        trace = models.selection_trace(train, KEYS, TARGET, frames.predictors)
+        parts.append(trace.select(F.lit(family).alias("family"), *KEYS, "step", "stage",
+                                  "action", "term", "criterion", "value", "n_terms",
+                                  "is_final"))
+    return study.intermediates.release(_union(parts))
+
+
 def linear_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_job(spark, data_dir, "linear")
 

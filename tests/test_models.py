@@ -133,6 +133,59 @@ def test_stepwise_matches_direct_search(spark, small_dir, scaled):
         assert got[-1].aic == pytest.approx(best, rel=1e-9)
 
 
+def test_selection_trace_replays_to_linear_job(spark, small_dir, scaled, split):
+    trace = [r for r in families.model_selection_trace(spark, small_dir).collect()
+             if r.family == "linear"]
+    job = families.linear_model_job(spark, small_dir).collect()
+    for seg, rows in _segments(scaled).items():
+        train = [r for r in rows if split[(seg, r["week"])]]
+        used, x, y, _ = _design(train, families.CANDIDATES["linear"])
+        keep, _, _ = _lstsq(x, y)
+        steps = sorted((r for r in trace if r.sub_category == seg), key=lambda r: r.step)
+        assert [r.step for r in steps] == list(range(len(steps)))
+        assert [r.term for r in steps if r.stage == "alias"] == [
+            c for j, c in enumerate(used) if j not in keep]
+        current = [used[j] for j in keep]
+        last_aic = math.inf
+        for r in steps:
+            if r.stage == "alias":
+                continue
+            if r.action == "drop":
+                current.remove(r.term)
+            elif r.action == "add":
+                current.append(r.term)
+            if r.stage == "aic":
+                cols = sorted(used.index(c) for c in current)
+                assert r.value == pytest.approx(_aic(x, y, cols), rel=1e-9)
+                assert r.value < last_aic
+                last_aic = r.value
+            assert r.n_terms == len(current)
+        assert steps[-1].is_final and not any(r.is_final for r in steps[:-1])
+        final = {r.term for r in job if r.sub_category == seg and r.term != config.INTERCEPT}
+        assert set(current) == final
+
+
+def test_channel_trend_band_on_panel(spark, small_dir):
+    panel_rows = [r.asDict() for r in panels.weekly_panel_build(spark, small_dir).collect()]
+    band = {(r.sub_category, r.channel, r.week): r
+            for r in panels.channel_trend_band(spark, small_dir).collect()}
+    trend = {(r.sub_category, r.channel): r
+             for r in panels.channel_trends(spark, small_dir).collect()}
+    seen = set()
+    for seg, rows in _segments(panel_rows).items():
+        for ch in config.TREND_CHANNELS:
+            pts = [r for r in rows if r[ch] is not None and r["gmv"] is not None]
+            x = np.array([r[ch] for r in pts], dtype=float)
+            slope, intercept = np.polyfit(x, [r["gmv"] for r in pts], 1)
+            assert trend[(seg, ch)].n == len(pts)
+            for r in pts:
+                b = band[(seg, ch, r["week"])]
+                seen.add((seg, ch, r["week"]))
+                assert b.fitted == pytest.approx(intercept + slope * r[ch], rel=1e-6)
+                assert b.lower < b.fitted < b.upper
+    assert seen == set(band)
+
+
 def test_holdout_prediction_and_r2(spark, small_dir, scaled, split):
     preds = {(r.sub_category, r.week): r.predicted
              for r in fitting.predict_holdout(spark, small_dir).collect()}

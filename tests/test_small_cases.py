@@ -4,12 +4,14 @@ boundaries, the lag and moving-average series, and a small regression."""
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mixmodel import config
-from mixmodel.functions.distributions import f_upper_p, t_two_sided_p
-from mixmodel.operators import cleaning, design, models, panel, regression, timeseries
+from mixmodel.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
+from mixmodel.operators import (cleaning, design, models, panel, regression, timeseries,
+                                trends)
 from mixmodel.sources import schemas, sheets
 
 
@@ -246,3 +248,99 @@ def test_month_labels(spark):
         "row_no int, c1 string, c2 string, c3 string, c4 string")
     got = sorted(tuple(r) for r in sheets.nps_monthly(df).collect())
     assert got == [(2015, 7, 50.5), (2015, 9, None)]
+
+
+@pytest.mark.parametrize("df,q", [
+    (1, 12.706204736174698), (2, 4.302652729911275), (10, 2.228138851986274),
+    (30, 2.042272456301238),
+])
+def test_t_quantile(df, q):
+    assert t_quantile(0.975, df) == pytest.approx(q, rel=1e-9)
+    assert t_two_sided_p(t_quantile(0.975, df), df) == pytest.approx(0.05, rel=1e-9)
+    assert t_quantile(0.5, df) is None and t_quantile(0.975, 0) is None
+
+
+def test_selection_trace_steps(spark):
+    cands = ["x1", "x2", "x3", "x4"]
+    d = regression.segment_design(_reg_frame(spark, True), ["sub_category"], "y", cands)
+    trace = models.selection_trace(d, ["sub_category"], "y", cands).orderBy("step").collect()
+    assert [(r.stage, r.action, r.term, r.criterion) for r in trace] == [
+        ("alias", "drop", "x4", "aliased", ),
+        ("aic", "start", None, "aic"),
+        ("aic", "drop", "x3", "aic"),
+    ]
+    assert [r.n_terms for r in trace] == [3, 3, 2]
+    assert [r.value for r in trace[1:]] == pytest.approx([3.730586, 1.940945], abs=1e-6)
+    assert [r.is_final for r in trace] == [False, False, True]
+    chosen = models.select_and_fit(d, ["sub_category"], "y", cands).collect()
+    assert {r.term for r in chosen} == {"(Intercept)", "x1", "x2"}
+
+
+def test_selection_trace_prunes_by_p_value(spark):
+    # Made-up series: y = 2 x1 + 0.15 x2 + small noise. AIC keeps x2 (its t is
+    # about 2.15), but its p-value of about 0.069 is above the pruning limit.
+    x1 = [1, 2, 3, 4, 5, 6, 7, 8, 9, 10]
+    x2 = [0.3, -0.2, 0.1, 0.4, -0.5, 0.2, -0.1, 0.0, 0.5, -0.3]
+    noise = [0.1, -0.1, 0.05, -0.02, 0.08, -0.07, 0.03, -0.04, 0.02, -0.06]
+    rows = [("s", i, 2 * x1[i] + 0.15 * x2[i] + noise[i], float(x1[i]), x2[i])
+            for i in range(10)]
+    df = spark.createDataFrame(rows, "sub_category string, week int, y double, x1 double, "
+                                     "x2 double")
+    d = regression.segment_design(df, ["sub_category"], "y", ["x1", "x2"])
+    trace = models.selection_trace(d, ["sub_category"], "y", ["x1", "x2"],
+                                   p_max=0.005).orderBy("step").collect()
+    p = {r.term: r.p_value for r in
+         models.fit_coefficients(d, ["sub_category"], "y", ["x1", "x2"]).collect()}
+    assert [(r.stage, r.action, r.term, r.criterion) for r in trace] == [
+        ("aic", "start", None, "aic"), ("prune", "drop", "x2", "p_value")]
+    assert trace[1].value == pytest.approx(p["x2"], rel=1e-9)
+    assert 0.06 < trace[1].value < 0.08
+    assert trace[-1].is_final and trace[-1].n_terms == 1
+
+
+def _band_frame(spark):
+    # Made-up weekly panel: two segments; in "b" the tv spend is constant and
+    # digital has only two weeks with spend; a week without revenue is skipped.
+    rows = []
+    tv = [1.0, 2.0, 4.0, 3.0, 6.0, 5.0]
+    gmv = [10.0, 13.0, 22.0, 16.0, 35.0, 24.0]
+    for w in range(6):
+        rows.append(("a", w + 1, gmv[w], tv[w], tv[w] * 0.5 + (w % 2)))
+    for w in range(5):
+        rows.append(("b", w + 1, None if w == 4 else 5.0 + w, 7.0, 3.0 if w < 2 else None))
+    return spark.createDataFrame(
+        rows, "sub_category string, week int, gmv double, tv double, digital double")
+
+
+def test_channel_trend_band_matches_direct_formula(spark):
+    got = {(r.sub_category, r.channel, r.week): r for r in trends.channel_trend_band(
+        _band_frame(spark), ["sub_category"], ["tv", "digital"]).collect()}
+    panel_rows = _band_frame(spark).collect()
+    want_keys = set()
+    for seg in ("a", "b"):
+        for ch in ("tv", "digital"):
+            pts = [(r.week, r[ch], r.gmv) for r in panel_rows
+                   if r.sub_category == seg and r[ch] is not None and r.gmv is not None]
+            want_keys |= {(seg, ch, w) for w, _, _ in pts}
+            x = np.array([p[1] for p in pts])
+            y = np.array([p[2] for p in pts])
+            n = len(x)
+            sxx = float(((x - x.mean()) ** 2).sum())
+            for w, xi, yi in pts:
+                r = got[(seg, ch, w)]
+                assert (r.spend, r.gmv, r.n) == (xi, yi, n)
+                if sxx == 0:
+                    assert r.fitted is None and r.lower is None and r.upper is None
+                    continue
+                slope, intercept = np.polyfit(x, y, 1)
+                fitted = intercept + slope * xi
+                assert r.fitted == pytest.approx(fitted, rel=1e-9)
+                if n < 3:
+                    assert r.lower is None and r.upper is None
+                    continue
+                resid = y - (intercept + slope * x)
+                s = math.sqrt(float(resid @ resid) / (n - 2))
+                half = t_quantile(0.975, n - 2) * s * math.sqrt(1 / n + (xi - x.mean()) ** 2 / sxx)
+                assert r.lower == pytest.approx(fitted - half, rel=1e-9)
+                assert r.upper == pytest.approx(fitted + half, rel=1e-9)
+    assert set(got) == want_keys
