@@ -165,24 +165,32 @@ def test_selection_trace_replays_to_linear_job(spark, small_dir, scaled, split):
         assert set(current) == final
 
 
-def test_channel_trend_band_on_panel(spark, small_dir):
-    panel_rows = [r.asDict() for r in panels.weekly_panel_build(spark, small_dir).collect()]
+def test_channel_trend_band_on_panel(spark, data_dir):
+    panel_rows = [r.asDict() for r in panels.weekly_panel_build(spark, data_dir).collect()]
     band = {(r.sub_category, r.channel, r.week): r
-            for r in panels.channel_trend_band(spark, small_dir).collect()}
-    trend = {(r.sub_category, r.channel): r
-             for r in panels.channel_trends(spark, small_dir).collect()}
+            for r in panels.channel_trend_band(spark, data_dir).collect()}
     seen = set()
     for seg, rows in _segments(panel_rows).items():
         for ch in config.TREND_CHANNELS:
             pts = [r for r in rows if r[ch] is not None and r["gmv"] is not None]
+            if not pts:
+                continue
             x = np.array([r[ch] for r in pts], dtype=float)
-            slope, intercept = np.polyfit(x, [r["gmv"] for r in pts], 1)
-            assert trend[(seg, ch)].n == len(pts)
+            varies = float(((x - x.mean()) ** 2).sum()) > 0
+            if varies:
+                slope, intercept = np.polyfit(x, [r["gmv"] for r in pts], 1)
             for r in pts:
                 b = band[(seg, ch, r["week"])]
                 seen.add((seg, ch, r["week"]))
+                assert b.n == len(pts)
+                if not varies:
+                    assert b.fitted is None and b.lower is None
+                    continue
                 assert b.fitted == pytest.approx(intercept + slope * r[ch], rel=1e-6)
-                assert b.lower < b.fitted < b.upper
+                if len(pts) < 3:
+                    assert b.lower is None and b.upper is None
+                else:
+                    assert b.lower <= b.fitted <= b.upper
     assert seen == set(band)
 
 
