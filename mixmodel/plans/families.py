@@ -107,59 +107,125 @@ def _allowed(spec: dict[str, tuple[str, ...]], predictors) -> dict[str, str]:
     return out
 
 
-def final_design(study: Study, frames: FamilyFrames,
-                 spec: dict[str, tuple[str, ...]]) -> tuple[DataFrame, tuple]:
-    """Training design of a family's final models (per-segment predictors)."""
-    predictors = tuple(dict.fromkeys(c for terms in spec.values() for c in terms))
-    train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET, predictors,
-                                      passthrough=("week",),
-                                      allowed=_allowed(spec, predictors))
-    return study.intermediates.keep(train), predictors
-
-
-def final_fit(study: Study, family: str) -> tuple[DataFrame, DataFrame, FamilyFrames, tuple]:
-    """Coefficients of a family's final models on the training weeks."""
-    frames = family_frames(study, family)
-    train, predictors = final_design(study, frames, FINAL_MODELS[family])
-    coefs = study.intermediates.keep(models.fit_coefficients(train, KEYS, TARGET, predictors))
-    return coefs, train, frames, predictors
+MODEL_KEYS = ["family", *KEYS]
+
+
+def family_order(family: str) -> tuple[str, ...]:
+    """A family's final-model predictors in first-use order over segments."""
+    return tuple(dict.fromkeys(c for terms in FINAL_MODELS[family].values() for c in terms))
+
+
+def merged_order(sequences) -> tuple[str, ...]:
+    """One order of every name that keeps each sequence's own order (ties
+    by first appearance). Aliasing walks predictors in order, so stacked
+    models must see their predictors in the order they were specified."""
+    names = list(dict.fromkeys(c for seq in sequences for c in seq))
+    first = {c: i for i, c in enumerate(names)}
+    after: dict[str, set] = {c: set() for c in names}
+    waiting = dict.fromkeys(names, 0)
+    for seq in sequences:
+        for a, b in zip(seq, seq[1:]):
+            if b not in after[a]:
+                after[a].add(b)
+                waiting[b] += 1
+    ready = [c for c in names if waiting[c] == 0]
+    out = []
+    while ready:
+        c = min(ready, key=first.get)
+        ready.remove(c)
+        out.append(c)
+        for b in after[c]:
+            waiting[b] -= 1
+            if waiting[b] == 0:
+                ready.append(b)
+    if len(out) != len(names):
+        raise ValueError("predictor orders of the stacked models disagree")
+    return tuple(out)
+
+
+@dataclass
+class StackedFits:
+    train: DataFrame                    # stacked training designs, keyed by MODEL_KEYS
+    moments: DataFrame                  # one moment row per (family, segment)
+    coefs: DataFrame                    # coefficient rows per (family, segment, term)
+    order: tuple[str, ...]              # stacked predictor columns
+    frames: dict[str, FamilyFrames]
+
+
+def stacked_final_fits(study: Study, families: tuple[str, ...] = FAMILIES) -> StackedFits:
+    """The final models of several families fitted in one pass.
+
+    Each family's training design (its own scaling, its own per-segment
+    predictors) is laid onto the merged predictor list -- absent columns as
+    0 and unused -- and the designs are stacked with a ``family`` key. One
+    moment aggregation and one solve then serve every (family, segment)
+    model instead of one pass per family.
+    """
+    keep = study.intermediates.keep
+    frames = {f: family_frames(study, f) for f in families}
+    order = merged_order([family_order(f) for f in families])
+    parts = []
+    for f in families:
+        preds = family_order(f)
+        train = regression.segment_design(
+            frames[f].rows.filter("is_train"), KEYS, TARGET, preds, passthrough=("week",),
+            allowed=_allowed(FINAL_MODELS[f], preds))
+        pos = {c: i for i, c in enumerate(preds)}
+        used = F.array(*[F.col("used")[pos[c]] if c in pos else F.lit(False) for c in order])
+        parts.append(train.select(
+            F.lit(f).alias("family"), *KEYS, "week", TARGET,
+            *[F.col(c) if c in pos else F.lit(0.0).alias(c) for c in order],
+            used.alias("used")))
+    train = keep(_union(parts))
+    mom = keep(models.moments_for(train, MODEL_KEYS, TARGET, order))
+    coefs = keep(models.fit_coefficients(train, MODEL_KEYS, TARGET, order, moments=mom))
+    return StackedFits(train, mom, coefs, order, frames)
+
+
+def stacked_test_rows(fits: StackedFits) -> DataFrame:
+    """Held-out rows of every stacked family on the merged predictor list
+    (columns a family lacks are null; its models never estimate them)."""
+    parts = []
+    for f, frames in fits.frames.items():
+        test = frames.rows.filter(~F.col("is_train"))
+        have = set(test.columns)
+        parts.append(test.select(
+            F.lit(f).alias("family"), *KEYS, "week", TARGET,
+            *[F.col(c).cast("double") if c in have else F.lit(None).cast("double").alias(c)
+              for c in fits.order]))
+    return _union(parts)
 
 
 def final_model_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, standard error and p-value of every term of the twelve
     final models, with the training weeks each was fitted on."""
     study = Study(spark, data_dir, materialise=True)
-    parts = []
-    for family in FAMILIES:
-        coefs, train, _, _ = final_fit(study, family)
-        weeks = train.groupBy(*KEYS).agg(F.sort_array(F.collect_list("week")).alias("train_weeks"))
-        parts.append(coefs.join(weeks, KEYS).select(
-            F.lit(family).alias("family"), *KEYS, "term", "estimate", "std_error", "p_value",
-            "train_weeks"))
-    return study.intermediates.release(_union(parts))
+    fits = stacked_final_fits(study)
+    weeks = fits.train.groupBy(*MODEL_KEYS).agg(
+        F.sort_array(F.collect_list("week")).alias("train_weeks"))
+    out = fits.coefs.join(weeks, MODEL_KEYS).select(
+        "family", *KEYS, "term", "estimate", "std_error", "p_value", "train_weeks")
+    return study.intermediates.release(out)
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training fit and hold-out accuracy of the twelve final models."""
     study = Study(spark, data_dir, materialise=True)
-    parts = []
-    for family in FAMILIES:
-        frames = family_frames(study, family)
-        train, predictors = final_design(study, frames, FINAL_MODELS[family])
-        mom = study.intermediates.keep(models.moments_for(train, KEYS, TARGET, predictors))
-        stats = models.fit_statistics(train, KEYS, TARGET, predictors, moments=mom)
-        coefs = models.fit_coefficients(train, KEYS, TARGET, predictors, moments=mom)
-        test = frames.rows.filter(~F.col("is_train"))
-        scored = regression.predict(test, regression.coefficients_map(coefs, KEYS), KEYS,
-                                    predictors).withColumnRenamed(TARGET, "actual")
-        ok = scored.filter(F.col("predicted").isNotNull() & F.col("actual").isNotNull())
-        weeks = test.groupBy(*KEYS).agg(F.sort_array(F.collect_list("week")).alias("test_weeks"))
-        r2 = regression.correlation_r2(ok, KEYS).select(*KEYS, F.col("r2").alias("test_r2"))
-        parts.append(stats.join(weeks, KEYS, "left").join(r2, KEYS, "left").select(
-            F.lit(family).alias("family"), *KEYS, F.col("n").alias("n_train"),
-            F.col("r2").alias("train_r2"), F.col("adj_r2").alias("train_adj_r2"),
-            "test_weeks", "test_r2"))
-    return study.intermediates.release(_union(parts))
+    fits = stacked_final_fits(study)
+    stats = models.fit_statistics(fits.train, MODEL_KEYS, TARGET, fits.order,
+                                  moments=fits.moments)
+    test = stacked_test_rows(fits)
+    scored = regression.predict(test, regression.coefficients_map(fits.coefs, MODEL_KEYS),
+                                MODEL_KEYS, fits.order).withColumnRenamed(TARGET, "actual")
+    ok = scored.filter(F.col("predicted").isNotNull() & F.col("actual").isNotNull())
+    weeks = test.groupBy(*MODEL_KEYS).agg(
+        F.sort_array(F.collect_list("week")).alias("test_weeks"))
+    r2 = regression.correlation_r2(ok, MODEL_KEYS).select(*MODEL_KEYS,
+                                                          F.col("r2").alias("test_r2"))
+    out = stats.join(weeks, MODEL_KEYS, "left").join(r2, MODEL_KEYS, "left").select(
+        "family", *KEYS, F.col("n").alias("n_train"), F.col("r2").alias("train_r2"),
+        F.col("adj_r2").alias("train_adj_r2"), "test_weeks", "test_r2")
+    return study.intermediates.release(out)
 
 
 def elasticities(coefs: DataFrame, train: DataFrame, frames: FamilyFrames,
@@ -199,10 +265,13 @@ def polarity(e: str = "elasticity"):
 def elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elasticities of the final lag-panel models, with their sign."""
     study = Study(spark, data_dir, materialise=True)
+    fits = stacked_final_fits(study, LAG_FAMILIES)
     parts = []
     for family in LAG_FAMILIES:
-        coefs, train, frames, predictors = final_fit(study, family)
-        e = elasticities(coefs, train, frames, predictors)
+        mine = F.col("family") == family
+        e = elasticities(fits.coefs.filter(mine).drop("family"),
+                         fits.train.filter(mine).drop("family"), fits.frames[family],
+                         family_order(family))
         parts.append(e.select(F.lit(family).alias("family"), *KEYS, "term", "elasticity",
                               "elasticity_raw", polarity().alias("polarity")))
     return study.intermediates.release(_union(parts))

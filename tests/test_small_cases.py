@@ -344,3 +344,19 @@ def test_channel_trend_band_matches_direct_formula(spark):
                 assert r.lower == pytest.approx(fitted - half, rel=1e-9)
                 assert r.upper == pytest.approx(fitted + half, rel=1e-9)
     assert set(got) == want_keys
+
+
+def test_merged_order_keeps_each_order():
+    from mixmodel.plans import families
+
+    seqs = [("a", "c", "d"), ("b", "c"), ("a", "b", "e")]
+    merged = families.merged_order(seqs)
+    assert sorted(merged) == ["a", "b", "c", "d", "e"]
+    for seq in seqs:
+        assert [c for c in merged if c in seq] == list(seq)
+    all_final = families.merged_order([families.family_order(f) for f in families.FAMILIES])
+    for f in families.FAMILIES:
+        assert [c for c in all_final if c in families.family_order(f)] == list(
+            families.family_order(f))
+    with pytest.raises(ValueError):
+        families.merged_order([("x", "y"), ("y", "x")])
