@@ -146,7 +146,9 @@ class SegmentMoments:
             beta = np.zeros(0)
             rss = tss
             intercept = float(self.means[target])
-        rss = max(rss, 0.0)
+        # With as many coefficients as rows the fit interpolates: its residuals
+        # are exactly zero, whatever rounding the subtraction above leaves.
+        rss = 0.0 if self.n <= len(terms) + 1 else max(rss, 0.0)
         return Fit(terms, beta, float(intercept), rss, self.n, tss, inv, self.means)
 
     def vif(self, terms: list[int]) -> list[float | None]:

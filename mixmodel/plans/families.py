@@ -152,31 +152,41 @@ class StackedFits:
     frames: dict[str, FamilyFrames]
 
 
-def stacked_final_fits(study: Study, families: tuple[str, ...] = FAMILIES) -> StackedFits:
-    """The final models of several families fitted in one pass.
-
-    Each family's training design (its own scaling, its own per-segment
-    predictors) is laid onto the merged predictor list -- absent columns as
-    0 and unused -- and the designs are stacked with a ``family`` key. One
-    moment aggregation and one solve then serve every (family, segment)
-    model instead of one pass per family.
+def stacked_designs(study: Study, families: tuple[str, ...],
+                    predictors: dict[str, tuple[str, ...]],
+                    allowed: dict[str, dict[str, str]] | None = None
+                    ) -> tuple[DataFrame, tuple[str, ...], dict[str, FamilyFrames]]:
+    """Training designs of several families stacked into one frame.
+
+    Each family's design (its own scaling, its own predictors, optionally
+    restricted per segment by ``allowed``) is laid onto the merged predictor
+    list -- absent columns as 0 and unused -- under a ``family`` key, so one
+    moment aggregation and one solve serve every (family, segment) model.
     """
-    keep = study.intermediates.keep
+    allowed = allowed or {}
     frames = {f: family_frames(study, f) for f in families}
-    order = merged_order([family_order(f) for f in families])
+    order = merged_order([predictors[f] for f in families])
     parts = []
     for f in families:
-        preds = family_order(f)
+        preds = predictors[f]
         train = regression.segment_design(
             frames[f].rows.filter("is_train"), KEYS, TARGET, preds, passthrough=("week",),
-            allowed=_allowed(FINAL_MODELS[f], preds))
+            allowed=allowed.get(f))
         pos = {c: i for i, c in enumerate(preds)}
         used = F.array(*[F.col("used")[pos[c]] if c in pos else F.lit(False) for c in order])
         parts.append(train.select(
             F.lit(f).alias("family"), *KEYS, "week", TARGET,
             *[F.col(c) if c in pos else F.lit(0.0).alias(c) for c in order],
             used.alias("used")))
-    train = keep(_union(parts))
+    return study.intermediates.keep(_union(parts)), order, frames
+
+
+def stacked_final_fits(study: Study, families: tuple[str, ...] = FAMILIES) -> StackedFits:
+    """The final models of several families fitted in one pass."""
+    keep = study.intermediates.keep
+    orders = {f: family_order(f) for f in families}
+    train, order, frames = stacked_designs(
+        study, families, orders, {f: _allowed(FINAL_MODELS[f], orders[f]) for f in families})
     mom = keep(models.moments_for(train, MODEL_KEYS, TARGET, order))
     coefs = keep(models.fit_coefficients(train, MODEL_KEYS, TARGET, order, moments=mom))
     return StackedFits(train, mom, coefs, order, frames)
@@ -341,19 +351,15 @@ def model_selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     For the four model jobs, on the same training weeks and candidates: the
     aliased predictors set aside, every step of the AIC search and every
     pruning drop, one row per step, so an analyst can audit why a predictor
-    is in or out of a final model.
+    is in or out of a final model. The families' designs are stacked, so one
+    moment pass and one solve cover all of them.
     """
     study = Study(spark, data_dir, materialise=True)
-    parts = []
-    for family in FAMILIES:
-        frames = family_frames(study, family)
-        train = regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
-                                          frames.predictors, passthrough=("week",))
-        trace = models.selection_trace(train, KEYS, TARGET, frames.predictors)
-        parts.append(trace.select(F.lit(family).alias("family"), *KEYS, "step", "stage",
-                                  "action", "term", "criterion", "value", "n_terms",
-                                  "is_final"))
-    return study.intermediates.release(_union(parts))
+    train, order, _ = stacked_designs(study, FAMILIES, CANDIDATES)
+    trace = models.selection_trace(train, MODEL_KEYS, TARGET, order)
+    return study.intermediates.release(trace.select(
+        "family", *KEYS, "step", "stage", "action", "term", "criterion", "value", "n_terms",
+        "is_final"))
 
 
 def linear_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
