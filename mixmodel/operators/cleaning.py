@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixmodel import config
@@ -146,7 +146,25 @@ def with_rejection_reason(lines: DataFrame, products: DataFrame,
     return joined.withColumn("reason", reason).drop("_listed")
 
 
-def rejection_summary(tagged: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS) -> DataFrame:
-    """Lines and revenue per segment and reason."""
-    return (tagged.groupBy(*keys, "reason")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("gmv").cast("double").alias("gmv_sum")))
+def rejection_metrics(segments: Sequence[str], column: str = "sub_category") -> list[Column]:
+    """Global aggregates giving lines and revenue per (segment, reason), for
+    ``DataFrame.observe``: one pair per combination of a known segment and a
+    cleaning outcome, so the whole report is a fixed, small set of numbers."""
+    out = []
+    for i, seg in enumerate(segments):
+        for reason in REASONS:
+            hit = (F.col(column) == F.lit(seg)) & (F.col("reason") == F.lit(reason))
+            out.append(F.count_if(hit).alias(f"lines_{i}_{reason}"))
+            out.append(F.sum(F.when(hit, F.col("gmv"))).cast("double")
+                       .alias(f"gmv_{i}_{reason}"))
+    return out
+
+
+def rejection_report(spark: SparkSession, metrics: dict, segments: Sequence[str],
+                     column: str = "sub_category") -> DataFrame:
+    """The observed metrics as one row per (segment, reason) with lines."""
+    rows = [(seg, reason, int(metrics[f"lines_{i}_{reason}"]), metrics[f"gmv_{i}_{reason}"])
+            for i, seg in enumerate(segments) for reason in REASONS
+            if metrics[f"lines_{i}_{reason}"]]
+    return spark.createDataFrame(
+        rows, f"{column} string, reason string, lines bigint, gmv_sum double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mixmodel import config
@@ -154,18 +154,23 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_path: str | None =
 def cleaning_rejections(spark: SparkSession, data_dir: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Lines per segment and first failed cleaning rule; rejected lines go to
-    a quarantine table with their reason."""
+    a quarantine table with their reason.
+
+    The report is observed on the quarantine write itself: every scoped line
+    passes the observation before the kept ones are filtered out, so one
+    scan of the order lines yields both the table and the counts.
+    """
     inputs = Inputs(spark, data_dir)
     scoped = inputs.order_lines.filter(
         dates.in_period() & cleaning.segment_filter(config.SEGMENTS))
     products = sheets.product_list(inputs.product_sheet)
     tagged = cleaning.with_rejection_reason(scoped, products,
                                             product_rows=inputs.product_sheet.count())
+    counts = Observation("cleaning_rejections")
+    observed = tagged.observe(counts, *cleaning.rejection_metrics(config.SEGMENTS))
     path = quarantine_path or scratch_path(spark, "order_lines_quarantine")
-    stored = write_table(tagged.filter(F.col("reason") != "kept"), path,
-                         partition_by=("reason",))
-    kept = tagged.filter(F.col("reason") == "kept")
-    return cleaning.rejection_summary(stored.unionByName(kept))
+    write_table(observed.filter(F.col("reason") != "kept"), path, partition_by=("reason",))
+    return cleaning.rejection_report(spark, counts.get, config.SEGMENTS)
 
 
 def avg_mrp_by_vertical(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -360,3 +360,19 @@ def test_merged_order_keeps_each_order():
             families.family_order(f))
     with pytest.raises(ValueError):
         families.merged_order([("x", "y"), ("y", "x")])
+
+
+def test_rejection_report_matches_quarantine(spark, data_dir, tmp_path):
+    from mixmodel.plans import prep
+
+    path = str(tmp_path / "quarantine")
+    report = {(r.sub_category, r.reason): r
+              for r in prep.cleaning_rejections(spark, data_dir, quarantine_path=path).collect()}
+    stored = spark.read.parquet(path)
+    counts = {(r.sub_category, r.reason): r["count"]
+              for r in stored.groupBy("sub_category", "reason").count().collect()}
+    assert counts == {k: r.lines for k, r in report.items() if k[1] != "kept"}
+    scoped = (spark.read.parquet(f"{data_dir}/order_lines.parquet")
+              .filter("((year = 2015 AND month >= 7) OR (year = 2016 AND month <= 6)) AND "
+                      "sub_category IN ('CameraAccessory', 'GamingAccessory', 'HomeAudio')"))
+    assert sum(r.lines for r in report.values()) == scoped.count()
