@@ -37,15 +37,16 @@ class Study:
         self.materialise = materialise
         self.inputs = Inputs(spark, data_dir)
         self.intermediates = Intermediates()
+        self._sheet_rows: dict[str, int] = {}
 
     # -- side tables -------------------------------------------------------
-    @cached_property
-    def sheet_rows(self) -> dict[str, int]:
-        """Row counts of the raw sheets; each shaped side table has at most
-        this many rows (12 per sheet row for the monthly score), which bounds
-        what the joins broadcast."""
-        return {name: getattr(self.inputs, name).count()
-                for name in ("sale_days", "nps_sheet", "media_sheet", "product_sheet")}
+    def sheet_rows(self, name: str) -> int:
+        """Row count of a raw sheet, counted once when first needed; each
+        shaped side table has at most this many rows (12 per sheet row for
+        the monthly score), which bounds what the joins broadcast."""
+        if name not in self._sheet_rows:
+            self._sheet_rows[name] = getattr(self.inputs, name).count()
+        return self._sheet_rows[name]
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -68,7 +69,7 @@ class Study:
     def clean(self) -> DataFrame:
         return cleaning.clean_order_lines(self.inputs.order_lines, self.calendar,
                                           self.segments,
-                                          calendar_rows=self.sheet_rows["sale_days"])
+                                          calendar_rows=self.sheet_rows("sale_days"))
 
     @cached_property
     def rollup(self) -> DataFrame:
@@ -87,7 +88,7 @@ class Study:
     @cached_property
     def tagged(self) -> DataFrame:
         return panel.tag_rollup(self.rollup, self.tags,
-                                tag_rows=self.sheet_rows["product_sheet"])
+                                tag_rows=self.sheet_rows("product_sheet"))
 
     # -- panels --------------------------------------------------------------
     @cached_property
@@ -96,8 +97,8 @@ class Study:
         already cut, so rebuilding the panel costs a pass over a table of
         segments x weeks x verticals rows, never the order lines."""
         return panel.weekly_panel(self.tagged, self.nps, self.media, self.keys,
-                                  nps_rows=12 * self.sheet_rows["nps_sheet"],
-                                  media_rows=self.sheet_rows["media_sheet"])
+                                  nps_rows=12 * self.sheet_rows("nps_sheet"),
+                                  media_rows=self.sheet_rows("media_sheet"))
 
     @cached_property
     def lag_panel(self) -> DataFrame:
