@@ -78,27 +78,18 @@ def segment_design(df: DataFrame, keys: Sequence[str], target: str,
         f"array({used}) AS used" if candidates else "CAST(array() AS array<boolean>) AS used")
 
 
-def segment_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[str],
+def partial_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[str],
                     by: Sequence[str] = ()) -> DataFrame:
     """Count, means and centred cross-products (upper triangle, row-major)
-    per segment and ``by`` group.
-
-    Two stages: each input partition reduces its rows to partial moments per
-    group (``mapInPandas``, no shuffle), then the partials of a group are
-    pooled with the parallel update of means and co-moments. A group's pooling
-    step holds at most one partial per input partition, never its rows, and
-    each partial is (p + 1)^2 numbers whatever the row count.
-    """
+    of each group's rows within each input partition (``mapInPandas``, no
+    shuffle). Each partial is (p + 1)^2 numbers whatever the row count."""
     import numpy as np
 
     ship_package(design.sparkSession)
     cols = list(columns)
     group_cols = list(keys) + list(by)
-    m = len(cols)
-    iu = np.triu_indices(m)
-    types = dict(design.dtypes)
-    schema = ", ".join(f"{c} {types[c]}" for c in group_cols) + (
-        ", n bigint, means array<double>, comoments array<double>, used array<boolean>")
+    iu = np.triu_indices(len(cols))
+    schema = _moment_schema(design, group_cols)
     out_cols = group_cols + ["n", "means", "comoments", "used"]
 
     def partial(batches):
@@ -118,23 +109,85 @@ def segment_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[st
                 records.append(rec)
             yield pd.DataFrame.from_records(records, columns=out_cols)
 
+    return design.select(*group_cols, *cols, "used").mapInPandas(partial, schema)
+
+
+def _moment_schema(design: DataFrame, group_cols: Sequence[str]) -> str:
+    types = dict(design.dtypes)
+    return ", ".join(f"{c} {types[c]}" for c in group_cols) + (
+        ", n bigint, means array<double>, comoments array<double>, used array<boolean>")
+
+
+def pool_partials(pdf: pd.DataFrame, group_cols: Sequence[str], m: int) -> dict:
+    """Merge one group's partial moments with the parallel update of means
+    and co-moments; returns the group's moment record."""
+    import numpy as np
+
+    iu = np.triu_indices(m)
+    n = pdf["n"].to_numpy(dtype=float)
+    means = np.stack([np.asarray(v, dtype=float) for v in pdf["means"]])
+    co = np.stack([np.asarray(v, dtype=float) for v in pdf["comoments"]])
+    total = n.sum()
+    mu = (n[:, None] * means).sum(axis=0) / total
+    d = means - mu
+    outer = np.einsum("ki,kj->kij", d, d)[:, iu[0], iu[1]]
+    c = co.sum(axis=0) + (n[:, None] * outer).sum(axis=0)
+    first = pdf.iloc[0]
+    rec = {k: first[k] for k in group_cols}
+    rec.update(n=int(total), means=mu.tolist(), comoments=c.tolist(), used=list(first["used"]))
+    return rec
+
+
+def segment_moments(design: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                    by: Sequence[str] = ()) -> DataFrame:
+    """One moment row per segment (and ``by`` group), for several solves.
+
+    Two stages: ``partial_moments`` per input partition, then the partials of
+    a group are pooled. A group's pooling step holds at most one partial per
+    input partition, never its rows.
+    """
+    group_cols = list(keys) + list(by)
+    m = len(columns)
+    schema = _moment_schema(design, group_cols)
+    out_cols = group_cols + ["n", "means", "comoments", "used"]
+
     def pool(pdf):
-        n = pdf["n"].to_numpy(dtype=float)
-        means = np.stack([np.asarray(v, dtype=float) for v in pdf["means"]])
-        co = np.stack([np.asarray(v, dtype=float) for v in pdf["comoments"]])
-        total = n.sum()
-        mu = (n[:, None] * means).sum(axis=0) / total
-        d = means - mu
-        outer = np.einsum("ki,kj->kij", d, d)[:, iu[0], iu[1]]
-        c = co.sum(axis=0) + (n[:, None] * outer).sum(axis=0)
-        first = pdf.iloc[0]
-        rec = {k: first[k] for k in group_cols}
-        rec.update(n=int(total), means=mu.tolist(), comoments=c.tolist(),
-                   used=list(first["used"]))
-        return pd.DataFrame.from_records([rec], columns=out_cols)
-
-    partials = design.select(*group_cols, *cols, "used").mapInPandas(partial, schema)
-    return partials.groupBy(*group_cols).applyInPandas(pool, schema)
+        return pd.DataFrame.from_records([pool_partials(pdf, group_cols, m)], columns=out_cols)
+
+    return partial_moments(design, keys, columns, by).groupBy(*group_cols).applyInPandas(
+        pool, schema)
+
+
+def _task_records(row: dict, m: int, task: Callable, key_cols: Sequence[str]) -> list[dict]:
+    from mixmodel.functions.linalg import SegmentMoments
+
+    mom = SegmentMoments(row["n"], row["means"], row["comoments"], m)
+    used = [i + 1 for i, u in enumerate(row["used"]) if u]
+    out = []
+    for rec in task(mom, used, row):
+        rec.update({k: row[k] for k in key_cols})
+        out.append(rec)
+    return out
+
+
+def solve_segments(design: DataFrame, keys: Sequence[str], names: Sequence[str],
+                   task: Callable, schema: str, by: Sequence[str] = ()) -> DataFrame:
+    """Apply ``task`` (as in ``run_segments``) to each segment's moments,
+    pooling and solving in the same grouped step: partial moments per input
+    partition, then one ``applyInPandas`` per segment that merges its
+    partials and solves them. For moments used by a single solve."""
+    ship_package(design.sparkSession)
+    names = list(names)
+    m = len(names)
+    key_cols = list(keys) + list(by)
+    out_cols = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def apply(pdf):
+        row = pool_partials(pdf, key_cols, m)
+        return pd.DataFrame.from_records(_task_records(row, m, task, key_cols), columns=out_cols)
+
+    return partial_moments(design, keys, names, by).groupBy(*key_cols).applyInPandas(
+        apply, schema)
 
 
 def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],
@@ -145,8 +198,6 @@ def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],
     indices of usable predictors in candidate order. ``task`` returns a list
     of dicts; the segment keys are added to each.
     """
-    from mixmodel.functions.linalg import SegmentMoments
-
     ship_package(moments.sparkSession)
     names = list(names)
     m = len(names)
@@ -157,11 +208,7 @@ def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],
         for pdf in batches:
             records = []
             for row in pdf.to_dict("records"):
-                mom = SegmentMoments(row["n"], row["means"], row["comoments"], m)
-                used = [i + 1 for i, u in enumerate(row["used"]) if u]
-                for rec in task(mom, used, row):
-                    rec.update({k: row[k] for k in key_cols})
-                    records.append(rec)
+                records.extend(_task_records(row, m, task, key_cols))
             yield pd.DataFrame.from_records(records, columns=out_cols)
 
     return moments.mapInPandas(apply, schema)
