@@ -1,13 +1,15 @@
 """Grouped least squares: Spark aggregates moments, executors solve them.
 
 ``segment_design`` marks which predictors a segment can use (not null for
-the whole segment) and keeps rows complete in those. ``segment_moments``
+the whole segment) and keeps rows complete in those. ``partial_moments``
 reduces each segment (or segment and fold) to its count, means and centred
-cross-products in one aggregation with partial aggregation; that pass
-scales with rows. ``run_segments`` then solves each moment row with NumPy in
-``mapInPandas``: one row per segment, no extra shuffle, scaling with segments.
-No segment's rows are ever gathered in one place.
-"""
+cross-products within each input partition; that pass scales with rows and
+needs no shuffle. ``solve_segments`` then pools a segment's partials and
+solves them with NumPy in one grouped step; when several solves share the
+same moments, ``segment_moments`` pools them once and ``run_segments``
+solves each pooled row in ``mapInPandas``. A grouped step holds at most one
+partial per input partition: no segment's rows are ever gathered in one
+place."""
 
 from __future__ import annotations
 
