@@ -376,3 +376,31 @@ def test_rejection_report_matches_quarantine(spark, data_dir, tmp_path):
               .filter("((year = 2015 AND month >= 7) OR (year = 2016 AND month <= 6)) AND "
                       "sub_category IN ('CameraAccessory', 'GamingAccessory', 'HomeAudio')"))
     assert sum(r.lines for r in report.values()) == scoped.count()
+
+
+def test_one_step_solve_pools_many_partitions(spark):
+    # Made-up rows: two segments spread over seven partitions, so each
+    # segment's moments are pooled from several partials.
+    rows = [(seg, w, float(3 * w + (w % 5) - 2 * (w % 3) + (7 if seg == "b" else 0)),
+             float(w % 5), float(w % 3), float((w * 7) % 11))
+            for seg in ("a", "b") for w in range(1, 41)]
+    df = spark.createDataFrame(rows, "sub_category string, week int, y double, x1 double, "
+                                     "x2 double, x3 double").repartition(7)
+    cands = ["x1", "x2", "x3"]
+    d = regression.segment_design(df, ["sub_category"], "y", cands)
+    one_step = {(r.sub_category, r.term): r for r in
+                models.fit_coefficients(d, ["sub_category"], "y", cands).collect()}
+    pooled = models.moments_for(d, ["sub_category"], "y", cands)
+    two_step = {(r.sub_category, r.term): r for r in models.fit_coefficients(
+        d, ["sub_category"], "y", cands, moments=pooled).collect()}
+    assert set(one_step) == set(two_step) and len(one_step) == 8
+    for k, r in one_step.items():
+        assert r.estimate == pytest.approx(two_step[k].estimate, rel=1e-9, abs=1e-12)
+        assert r.std_error == pytest.approx(two_step[k].std_error, rel=1e-9)
+    for seg in ("a", "b"):
+        pts = [r for r in rows if r[0] == seg]
+        x = np.array([[1.0, r[3], r[4], r[5]] for r in pts])
+        y = np.array([r[2] for r in pts])
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        got = [one_step[(seg, t)].estimate for t in ("(Intercept)", "x1", "x2", "x3")]
+        assert got == pytest.approx(list(beta), rel=1e-9, abs=1e-9)
