@@ -173,11 +173,16 @@ def _task_records(row: dict, m: int, task: Callable, key_cols: Sequence[str]) ->
 
 
 def solve_segments(design: DataFrame, keys: Sequence[str], names: Sequence[str],
-                   task: Callable, schema: str, by: Sequence[str] = ()) -> DataFrame:
+                   task: Callable, schema: str, by: Sequence[str] = (),
+                   partials: DataFrame | None = None) -> DataFrame:
     """Apply ``task`` (as in ``run_segments``) to each segment's moments,
     pooling and solving in the same grouped step: partial moments per input
     partition, then one ``applyInPandas`` per segment that merges its
-    partials and solves them. For moments used by a single solve."""
+    partials and solves them. For moments used by a single solve.
+
+    ``partials`` may be given from ``partial_moments`` over ``names``,
+    possibly split by finer groups (such as folds); they are pooled over
+    everything but ``keys`` and ``by``."""
     ship_package(design.sparkSession)
     names = list(names)
     m = len(names)
@@ -188,8 +193,9 @@ def solve_segments(design: DataFrame, keys: Sequence[str], names: Sequence[str],
         row = pool_partials(pdf, key_cols, m)
         return pd.DataFrame.from_records(_task_records(row, m, task, key_cols), columns=out_cols)
 
-    return partial_moments(design, keys, names, by).groupBy(*key_cols).applyInPandas(
-        apply, schema)
+    if partials is None:
+        partials = partial_moments(design, keys, names, by)
+    return partials.groupBy(*key_cols).applyInPandas(apply, schema)
 
 
 def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],

@@ -309,26 +309,30 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     frames = family_frames(study, family)
     predictors = frames.predictors
     keep = study.intermediates.keep
-    train = keep(regression.segment_design(frames.rows.filter("is_train"), KEYS, TARGET,
-                                           predictors, passthrough=("week",)))
-    chosen = keep(models.select_and_fit(train, KEYS, TARGET, predictors))
+    train = keep(design.assign_folds(regression.segment_design(
+        frames.rows.filter("is_train"), KEYS, TARGET, predictors, passthrough=("week",)), KEYS))
+    # One partial-moment pass per (segment, fold) serves both the selection
+    # (pooled over folds) and the cross-validation (pooled over other folds).
+    partials = keep(regression.partial_moments(train, KEYS, [TARGET, *predictors],
+                                               by=("fold",)))
+    chosen = keep(models.select_and_fit(train, KEYS, TARGET, predictors, partials=partials))
     cmap = regression.coefficients_map(chosen, KEYS)
     test = frames.rows.filter(~F.col("is_train"))
     scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
     test_r2 = regression.correlation_r2(scored.filter(F.col("actual").isNotNull()), KEYS) \
         .select(*KEYS, F.col("r2").alias("test_r2"))
 
-    # Cross-validate the chosen terms only: restrict the usable mask to them.
+    # Cross-validate the chosen terms only: restrict the usable mask of the
+    # fold partials (a few rows per segment) to them.
     chosen_terms = (chosen.filter(F.col("term") != config.INTERCEPT)
                     .groupBy(*KEYS).agg(F.collect_set("term").alias("_terms")))
-    restricted = train.join(chosen_terms, KEYS, "left").withColumn(
+    restricted = partials.join(chosen_terms, KEYS, "left").withColumn(
         "used", F.zip_with("used", F.array(*[F.lit(c) for c in predictors]),
                            lambda u, c: u & F.coalesce(F.array_contains("_terms", c), F.lit(False)))
     ).drop("_terms")
-    folds = design.assign_folds(restricted, KEYS)
-    folds = keep(folds)
-    cv = models.cross_validated_coefficients(folds, KEYS, TARGET, predictors)
-    cv_scored = regression.predict(folds, regression.coefficients_map(cv, KEYS + ["fold"]),
+    cv = models.cross_validated_coefficients(train, KEYS, TARGET, predictors,
+                                             partials=restricted)
+    cv_scored = regression.predict(train, regression.coefficients_map(cv, KEYS + ["fold"]),
                                    KEYS + ["fold"], predictors)
     cv_mse = cv_scored.groupBy(*KEYS).agg(
         F.avg((F.col(TARGET) - F.col("predicted")) ** 2).alias("cv_mse"))
