@@ -13,37 +13,14 @@ place."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixmodel import config
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``mixmodel`` importable by Python workers (once per context)."""
-    sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="mixmodel-pkg-")
-    path = os.path.join(folder, "mixmodel.zip")
-    with zipfile.ZipFile(path, "w") as z:
-        for base, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
-
+from mixmodel.session import ship_package
 
 def _q(name: str) -> str:
     return f"`{name}`"
