@@ -89,8 +89,8 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     step = step.select(
         "own", "text", "words", lines.alias("lines"),
         F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
-    measured = step.select(
-        "own",
+    # Exploding one row keeps Spark from copying all of the above into a filter on the ledger.
+    measured = step.select("own", F.explode(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _occurrences(F.col("text"), r"[#*$%&|<>]").alias("n_symbols"),
@@ -98,8 +98,9 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
         _occurrences(F.col("text"), r"\p{Lu}").alias("n_capitals"),
-        _occurrences(F.col("text"), "!").alias("n_exclamations"))
-    measures = [c for c in measured.columns if c != "own"]
+        _occurrences(F.col("text"), "!").alias("n_exclamations")))).alias("measured")
+    ).select("own", "measured.*")
+    measures = measured.columns[1:]
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, (_, rule) in enumerate(RULES)]
     failed = bits[0]
     for bit in bits[1:]:
