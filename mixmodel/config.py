@@ -17,8 +17,8 @@ PERIOD_END: tuple[int, int] = (2016, 6)
 
 # Layout of the order-time text.
 ORDER_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ORDER_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 # Week numbering: seven-day blocks from 1 January; the first analysed day
 # (2015-07-01) is block 26 of 2015 and becomes week 1.

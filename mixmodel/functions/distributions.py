@@ -1,7 +1,7 @@
 """Tail probabilities of Student's t and Fisher's F distributions.
 
 Both reduce to the regularised incomplete beta function, evaluated by its
-continued fraction (modified Lentz method). Pure Python; it runs on executors
+hypergeometric series on the side of its argument where that converges fast. Pure Python; it runs on executors
 inside the grouped model jobs, a few hundred calls per segment.
 """
 
@@ -10,34 +10,16 @@ from __future__ import annotations
 import math
 
 
-def _beta_continued_fraction(a: float, b: float, x: float, iters: int = 500,
-                             eps: float = 1e-16) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, iters + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
+def _beta_series(a: float, b: float, x: float) -> float:
+    """Hypergeometric series F(a + b, 1; a + 1; x): 1 plus the running products of
+    x (a + b + k) / (a + 1 + k). All terms are positive, so nothing cancels."""
+    total = term = 1.0
+    k = 0
+    while term > 1e-17 * total:
+        term *= x * (a + b + k) / (a + 1.0 + k)
+        total += term
+        k += 1
+    return total
 
 
 def betainc_regularized(a: float, b: float, x: float) -> float:
@@ -50,8 +32,8 @@ def betainc_regularized(a: float, b: float, x: float) -> float:
                  + a * math.log(x) + b * math.log1p(-x))
     front = math.exp(log_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+        return front * _beta_series(a, b, x) / a
+    return 1.0 - front * _beta_series(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float | None:

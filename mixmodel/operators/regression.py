@@ -200,19 +200,20 @@ def run_segments(moments: DataFrame, keys: Sequence[str], names: Sequence[str],
 
 
 def coefficients_map(coefs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per segment with its estimates as a map term -> estimate
-    (aliased terms excluded); the map holds one entry per model term."""
-    return (coefs.filter(F.col("estimate").isNotNull())
-            .groupBy(*keys).agg(F.map_from_entries(F.collect_list(
-                F.struct("term", "estimate"))).alias("coef")))
+    """One row per segment with its estimates as a map term -> estimate.
+
+    Aliased terms count 0, so that a row that misses one has no prediction."""
+    estimate = F.coalesce("estimate", F.lit(0.0)).alias("estimate")
+    return coefs.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+        F.struct("term", estimate))).alias("coef"))
 
 
 def predict(rows: DataFrame, coef_map: DataFrame, keys: Sequence[str],
             predictors: Sequence[str], out: str = "predicted") -> DataFrame:
     """Intercept plus each estimated coefficient times the row's value.
 
-    Terms without an estimate count as 0; a null value of an estimated term
-    gives a null prediction. A static expression over the candidate list,
+    Predictors that the segment does not use count as 0; a null value of a
+    used one gives a null prediction. A static expression over the candidate list,
     evaluated in codegen after a join on the segment keys.
     """
     joined = rows.join(coef_map, list(keys))

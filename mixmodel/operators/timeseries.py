@@ -9,7 +9,6 @@ segment: every frame is either bounded or a running first/last value.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -29,26 +28,13 @@ def _spec(keys: Sequence[str], frame: str = "", order: str = "week") -> str:
     return f"(PARTITION BY {part} ORDER BY `{order}` {frame})"
 
 
-def adstock_reach(decay: float, precision: float = 1e-20) -> int | None:
-    """Rows back beyond which ``decay**k`` is below ``precision``;
-    None means the whole history matters."""
-    if decay <= 0:
-        return 0
-    if decay >= 1:
-        return None
-    return int(math.ceil(math.log(precision) / math.log(decay)))
-
-
 def adstock_expr(x: str, keys: Sequence[str], decay: float = config.ADSTOCK_DECAY) -> str:
     """``a[t] = x[t] + decay * a[t-1]`` from ``a = 0``, a null x read as 0.
 
-    The recursion is a fold over the trailing frame; the frame stops where
-    older rows weigh less than double precision, so the cost per row is
-    bounded whatever the series length.
+    The recursion is a fold over the segment's whole history up to the row;
+    segments are weekly series, so histories are short.
     """
-    reach = adstock_reach(decay)
-    start = "UNBOUNDED PRECEDING" if reach is None else f"{reach} PRECEDING"
-    frame = _spec(keys, f"ROWS BETWEEN {start} AND CURRENT ROW")
+    frame = _spec(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
     return (f"aggregate(collect_list(coalesce(CAST(`{x}` AS DOUBLE), 0D)) OVER {frame}, 0D, "
             f"(acc, v) -> v + {float(decay)!r}D * acc)")
 

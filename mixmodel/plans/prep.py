@@ -123,16 +123,16 @@ def flag_sale_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("order_item_id", "special_sale")
 
 
-def sale_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid sale dates; the entries that do not parse are written
-    to a reject table and logged."""
+def sale_calendar(spark: SparkSession, data_dir: str,
+                  reject_path: str | None = None) -> DataFrame:
+    """Distinct valid sale dates; every entry that does not parse is written
+    to a reject table, whose path and size are logged."""
     days = Inputs(spark, data_dir).sale_days
-    rejects = write_table(sheets.sale_calendar_rejects(days),
-                          scratch_path(spark, "sale_calendar_rejects"))
+    path = reject_path or scratch_path(spark, "sale_calendar_rejects")
+    rejects = write_table(sheets.sale_calendar_rejects(days), path)
     bad = rejects.count()
     if bad:
-        log.warning("sale calendar: %d entries are not dates: %s", bad,
-                    [r.sale_date for r in rejects.limit(20).collect()])
+        log.warning("sale calendar: %d entries are not dates; see %s", bad, path)
     return sheets.sale_calendar(days)
 
 

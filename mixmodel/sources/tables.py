@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mixmodel.sources import schemas
 
@@ -33,9 +34,16 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
     if fmt == "csv":
         # Cells are read as exported: spaces are kept (they matter, e.g. in
         # payment types) and a quoted empty cell is an empty string.
-        return (reader.option("header", True).option("nullValue", null_value)
+        # Columns are matched by their header, in whatever order the file has them.
+        header = spark.read.option("header", True).csv(path).columns
+        if missing := [f for f in schema.names if f not in header]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        found = StructType([schema[c] if c in schema.names else StructField(c, StringType())
+                            for c in header])
+        return (spark.read.schema(found).option("header", True).option("nullValue", null_value)
                 .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).csv(path))
+                .option("ignoreTrailingWhiteSpace", False).csv(path)
+                .select(*schema.names))
     raise ValueError(f"unsupported format {fmt!r}")
 
 

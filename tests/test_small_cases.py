@@ -404,3 +404,64 @@ def test_one_step_solve_pools_many_partitions(spark):
         beta = np.linalg.lstsq(x, y, rcond=None)[0]
         got = [one_step[(seg, t)].estimate for t in ("(Intercept)", "x1", "x2", "x3")]
         assert got == pytest.approx(list(beta), rel=1e-9, abs=1e-9)
+
+
+def test_adstock_keeps_the_whole_history(spark):
+    """Made-up spend in one early week still counts 80 weeks later."""
+    spend = [1000.0] + [0.0] * 79
+    panel_rows = spark.createDataFrame(
+        [("a", w, x) for w, x in enumerate(spend, start=1)], "sub_category string, week int, tv double")
+    rows = timeseries.adstock(panel_rows, ["sub_category"], ["tv"], 0.5).orderBy("week").collect()
+    stock = 0.0
+    for row, x in zip(rows, spend):
+        stock = x + 0.5 * stock
+        assert row.tv_adstock == pytest.approx(stock, rel=1e-12)
+
+
+def test_order_time_with_a_line_break_is_refused(spark):
+    from mixmodel.functions import dates
+
+    df = spark.createDataFrame([("2015-07-01 10:00:00",), ("2015-07-01 10:00:00\n",)], "order_date string")
+    found = [r[0] for r in df.select(dates.parse_order_time("order_date")).collect()]
+    assert found[0] is not None and found[1] is None
+
+
+def test_csv_columns_are_matched_by_header(spark, small_dir, tmp_path):
+    from mixmodel.sources.tables import load, read_order_lines
+
+    lines = load(spark, small_dir, "order_lines").limit(50)
+    turned = str(tmp_path / "turned")
+    lines.select(*reversed(lines.columns)).coalesce(1).write.option("header", True).csv(turned)
+    back = read_order_lines(spark, turned, fmt="csv")
+    assert back.columns == lines.columns
+    assert back.agg(F.sum("year"), F.sum("month")).first() == lines.agg(F.sum("year"), F.sum("month")).first()
+    short = str(tmp_path / "short")
+    lines.drop("month").coalesce(1).write.option("header", True).csv(short)
+    with pytest.raises(ValueError, match="month"):
+        read_order_lines(spark, short, fmt="csv")
+
+
+def test_empty_partitioned_table_reads_back(spark, tmp_path):
+    from mixmodel.plans.outputs import write_table
+
+    empty = spark.createDataFrame([], "reason string, n long")
+    back = write_table(empty, str(tmp_path / "empty"), partition_by=("reason",))
+    assert back.columns == ["reason", "n"] and back.count() == 0
+
+
+def test_null_in_an_aliased_predictor_gives_no_prediction(spark):
+    coefs = spark.createDataFrame(
+        [("a", config.INTERCEPT, 1.0), ("a", "x", 2.0), ("a", "copy", None)],
+        "sub_category string, term string, estimate double")
+    rows = spark.createDataFrame([("a", 1, 3.0, 3.0, None), ("a", 2, 3.0, None, None)],
+                                 "sub_category string, week int, x double, copy double, unused double")
+    scored = regression.predict(rows, regression.coefficients_map(coefs, ["sub_category"]),
+                                ["sub_category"], ["x", "copy", "unused"]).orderBy("week").collect()
+    assert [r.predicted for r in scored] == [7.0, None]
+
+
+def test_every_training_week_is_cross_validated(spark, data_dir):
+    from mixmodel.plans import fitting, panels
+
+    trained = panels.train_sample(spark, data_dir).where("is_train").count()
+    assert fitting.cross_validate(spark, data_dir).count() == trained
