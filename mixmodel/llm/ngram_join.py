@@ -66,11 +66,6 @@ def order_keys(members: np.ndarray) -> np.ndarray:
     return _mix(least + np.arange(ORDERS, dtype=np.uint64)).view(np.int64)
 
 
-def _slot(key, ids):
-    """Where a (key, id) pair is marked in the filter; the same in Spark and NumPy."""
-    return key ^ (ids << 20)
-
-
 def ngram_signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``id``, set size, a 128-bit digest of the set and its order keys."""
     import xxhash
@@ -91,18 +86,30 @@ def ngram_signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> Dat
         run, "id long, n_shingles long, digest binary, keys array<long>")
 
 
+def _marks(rows: DataFrame, slot: str) -> np.ndarray:
+    """A bit for every ``slot`` number of ``rows``, in a table of fixed size. Numbers that fall
+    on the same bit only let a few more sets take part."""
+    words = rows.select(F.expr(slot).alias("slot")).groupBy(
+        F.expr(f"shiftrightunsigned(slot, 6) & {_FILTER_WORDS - 1}").alias("word")
+    ).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toPandas()
+    bits = np.zeros(_FILTER_WORDS, dtype=np.int64)
+    bits[words["word"]] = words["bits"]
+    return bits.view(np.uint64)
+
+
+def _marked(marks: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    slots = slots.view(np.uint64)
+    word = marks[(slots >> np.uint64(6)) & np.uint64(_FILTER_WORDS - 1)]
+    return (word >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def _link_round(docs: DataFrame, wanted: DataFrame, n: int, percent: int, all_pairs: bool,
                 id_col: str, text_col: str) -> DataFrame:
     """Edges found among classes that share a key of ``wanted`` (``id``, ``key``)."""
-    marks = wanted.select(F.expr("key ^ shiftleft(id, 20)").alias("slot")).groupBy(
-        F.expr(f"shiftrightunsigned(slot, 6) & {_FILTER_WORDS - 1}").alias("word")
-    ).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits"))
-    marks = marks.toPandas()  # at most _FILTER_WORDS rows
-    bits = np.zeros(_FILTER_WORDS, dtype=np.int64)
-    bits[marks["word"]] = marks["bits"]
+    marks = [_marks(wanted, slot) for slot in ("key ^ shiftleft(id, 20)", "id")]
     large = {r.key: (-(-r.n // BLOCK), r.first) for r in wanted.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where(F.col("n") > BLOCK).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast((bits.view(np.uint64), large))
+    shared = docs.sparkSession.sparkContext.broadcast((marks, large))
 
     def parts(large: dict, key: int, own: int) -> list[int]:
         """The blocks of a key's group in which a class takes part."""
@@ -115,18 +122,17 @@ def _link_round(docs: DataFrame, wanted: DataFrame, n: int, percent: int, all_pa
         return list(range(blocks)) if own == first else [mine]
 
     def run(batches):
-        bits, large = shared.value
+        (pairs, owners), large = shared.value
         for batch in batches:
             keys, where, ids, sets, held = [], [], [], [], 0
+            batch = batch.filter(batch.column(0).is_valid())
+            # Most texts share no key and need no set here.
+            batch = batch.filter(pa.array(_marked(owners, batch.column(0).to_numpy().astype(np.int64))))
             for own, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if own is None:
-                    continue
                 members = ngram_set(text.as_py(), n)
                 if len(members):
                     found = order_keys(members)
-                    slots = _slot(found, np.int64(own)).view(np.uint64)
-                    word = bits[(slots >> np.uint64(6)) & np.uint64(_FILTER_WORDS - 1)]
-                    marked = found[(word >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)]
+                    marked = found[_marked(pairs, found ^ np.int64(own << 20))]
                     for key in marked.tolist():
                         for part in parts(large, key, own):
                             keys.append(key)
