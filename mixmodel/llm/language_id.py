@@ -22,9 +22,9 @@ from mixmodel.session import ship_package
 
 EXCERPTS, EXCERPT_CHARS = 48, 2000
 SLICE_BYTES = 16_384
-LEVEL = 1
+LEVEL = 9
 #: Below this score a prediction is rejected.
-MIN_SCORE = 0.004
+MIN_SCORE = 0.002
 UNKNOWN = "und"
 
 
