@@ -5,12 +5,12 @@ a prefix tree over their globally ordered sets finds the similar ones: sets with
 the same first members share a path and its partial overlap, and a subtree is
 left as soon as the members that remain cannot reach the needed overlap.
 
-Which classes meet: each set's smallest member under each of ``ORDERS`` hash
-orders is a key. Two sets of Jaccard similarity s agree on one order's key with
-probability s, so at 0.75 a pair misses all of 24 keys with probability 0.25**24,
-about 4e-15, which is as unlikely as equal 64-bit hashes of different n-grams.
-The first round uses few keys and joins most copies; the second uses all
-keys whose classes are not yet in one component.
+Which classes meet: a key joins a set's smallest members under two hash orders,
+and each set has ``KEYS`` of them. Two sets of Jaccard similarity s agree on one
+key with probability s**2, so a pair at 0.75 misses all 30 with probability
+(1 - 0.75**2)**30, about 2e-11, while sets that share no more than a passage seldom
+meet. The first round uses few keys and joins most copies; the second uses all keys
+whose classes are not yet in one component.
 
 Groups of more than ``BLOCK`` classes are split: in the first round into blocks that all
 hold one common class, in the second into every pair of blocks.
@@ -30,14 +30,14 @@ from mixmodel.llm.components import connected_components
 from mixmodel.llm.set_trie import similar_groups
 from mixmodel.session import cut_lineage, ship_package
 
-ORDERS, FIRST_ORDERS = 24, 2
+KEYS, FIRST_KEYS = 30, 3
 BLOCK = 4096
 _FILTER_WORDS = 2**20  # of 64 bits
 
 _rng = np.random.default_rng(24)
 #: Odd factors and offsets that make each order's hash of an n-gram's hash.
-_FACTORS = _rng.integers(0, 2**63, ORDERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _rng.integers(0, 2**63, ORDERS, dtype=np.uint64)
+_FACTORS = _rng.integers(0, 2**63, (2 * KEYS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _rng.integers(0, 2**63, (2 * KEYS, 1), dtype=np.uint64)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -61,13 +61,17 @@ def ngram_set(text: str | None, n: int) -> np.ndarray:
 
 
 def order_keys(members: np.ndarray) -> np.ndarray:
-    """The smallest hash of a set's members under each order, made distinct between orders."""
-    least = np.array([(members * f + o).min() for f, o in zip(_FACTORS, _OFFSETS)])
-    return _mix(least + np.arange(ORDERS, dtype=np.uint64)).view(np.int64)
+    """A set's keys: its smallest hashes under two orders each, made distinct between keys."""
+    least = np.full(2 * KEYS, 2**64 - 1, dtype=np.uint64)
+    for k in range(0, len(members), 2048):
+        part = members[k:k + 2048] * _FACTORS + _OFFSETS
+        np.minimum(least, part.min(axis=1), out=least)
+    first, second = least.reshape(2, KEYS)
+    return _mix(_mix(first + np.arange(KEYS, dtype=np.uint64)) + second).view(np.int64)
 
 
 def ngram_signatures(docs: DataFrame, n: int, id_col: str, text_col: str) -> DataFrame:
-    """Per row: ``id``, set size, a 128-bit digest of the set and its order keys."""
+    """Per row: ``id``, set size, a 128-bit digest of the set and its keys."""
     import xxhash
 
     def run(batches):
@@ -175,11 +179,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, id_col: st
     # Equal sets are one class, named by its smallest id.
     classes = cut_lineage(filled.groupBy("digest").agg(
         F.min(F.struct("id", "keys")).alias("c")).select("digest", "c.id", "c.keys"))
-    keys = classes.select("id", F.posexplode("keys").alias("order", "key"))
+    keys = classes.select("id", F.posexplode("keys").alias("place", "key"))
     shared = lambda df, by: df.join(
         df.groupBy("key").agg(F.min(by).alias("lo"), F.max(by).alias("hi")).where("lo < hi").select("key"),
         "key", "left_semi")
-    wanted = cut_lineage(shared(keys.where(F.col("order") < FIRST_ORDERS), "id").select("id", "key"))
+    wanted = cut_lineage(shared(keys.where(F.col("place") < FIRST_KEYS), "id").select("id", "key"))
     edges = _link_round(docs, wanted, n, percent, False, id_col, text_col)
     found = connected_components(edges)
     labelled = keys.join(found, keys["id"] == found["node"], "left").select(

@@ -107,8 +107,49 @@ class SetTrie:
         return found
 
 
+def may_link(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Per set a label that all sets linked with it share.
+
+    With members in one common order, rarest first, similar sets share one of
+    their first ones: of n members, all but ``percent`` % of n, plus one.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), dtype=np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    entries = np.sort(owner << 32 | rank[member])
+    place = np.arange(len(entries)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = entries[place <= np.repeat(sizes - -(-percent * sizes // 100), sizes)]
+    owner, member = first >> 32, first & 0xFFFFFFFF
+    shared = member >= np.count_nonzero(times == 1)
+    owner, member = owner[shared], member[shared]
+    label = np.arange(len(sets))
+    lowest = np.empty(len(times), dtype=np.int64)
+    while True:
+        lowest[member] = len(sets)
+        np.minimum.at(lowest, member, label[owner])
+        lower = label.copy()
+        np.minimum.at(lower, owner, lowest[member])
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
 def similar_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Per set the index of the first set of its connected group."""
+    group = np.arange(len(sets))
+    label = may_link(sets, percent)
+    order = np.argsort(label, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(label[order])) + 1):
+        if len(own) > 1:
+            group[own] = own[_linked([sets[i] for i in own], percent)]
+    return group
+
+
+def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """``similar_groups`` by one prefix tree over all of ``sets``."""
     trie = SetTrie(sets, percent)
     group = np.full(len(sets), -1)
     for first in range(len(sets)):
