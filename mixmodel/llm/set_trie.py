@@ -6,29 +6,35 @@ import numpy as np
 
 
 class _Node:
-    __slots__ = ("tokens", "depth", "children", "members", "open", "least", "most", "parent")
+    __slots__ = ("tokens", "depth", "children", "members")
 
-    def __init__(self, tokens: np.ndarray, depth: int, parent: _Node | None):
+    def __init__(self, tokens: np.ndarray, depth: int):
         self.tokens, self.depth = tokens, depth  # tokens below the parent; how many lie above them
-        self.parent = parent
         self.children: list[_Node] = []
         self.members: list[int] = []  # sets that end here
-        self.open = 0  # sets in the subtree that were not taken yet
-        self.least = self.most = 0  # sizes of the subtree's sets
+
+
+def _ranges(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``begin`` to ``begin + size - 1`` of every pair, one range after another."""
+    stop = np.cumsum(size)
+    return np.repeat(begin - stop + size, size) + np.arange(stop[-1] if len(stop) else 0)
 
 
 class SetTrie:
-    """Distinct sets, each an ascending array. Sets with the same first members share a path,
-    and a search counts a path's overlap once for all sets below it."""
+    """Ascending sets. Sets with the same first members share a path, and a search counts a
+    path's overlap once for all sets below it. It goes down level by level, with all nodes of
+    a level that are still possible in one step."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        self._sets, self._percent = sets, percent
-        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u8").tobytes())
-        self._node: dict[int, _Node] = {}  # where each set not taken yet ends
-        self.root = self._build(order)
+        sizes = np.array([len(s) for s in sets])
+        values, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        self._sets, self._percent = np.split(ids, np.cumsum(sizes)[:-1]), percent
+        self._own = np.zeros(len(values), dtype=bool)  # members of the set that is searched for
+        self._lay_out(self._build(sorted(
+            range(len(sets)), key=lambda i: self._sets[i].astype(">u8").tobytes())))
 
     def _build(self, order: list[int]) -> _Node:
-        root = _Node(self._sets[order[0]][:0], 0, None)
+        root = _Node(self._sets[order[0]][:0], 0)
         path = [root]
         last = None
         for i in order:
@@ -43,67 +49,84 @@ class SetTrie:
             top = path[-1]
             if top.depth + len(top.tokens) > shared:  # the path parts inside this node
                 cut = shared - top.depth
-                lower = _Node(top.tokens[cut:], shared, top)
+                lower = _Node(top.tokens[cut:], shared)
                 lower.children, lower.members = top.children, top.members
-                for child in lower.children:
-                    child.parent = lower
                 top.tokens, top.children, top.members = top.tokens[:cut], [lower], []
             if len(own) > shared:
-                new = _Node(own[shared:], shared, top)
+                new = _Node(own[shared:], shared)
                 top.children.append(new)
                 path.append(new)
             path[-1].members.append(i)
             last = own
-        self._measure(root)
         return root
 
-    def _measure(self, root: _Node) -> None:
-        order, stack = [], [root]
-        while stack:
-            node = stack.pop()
-            order.append(node)
-            self._node.update(dict.fromkeys(node.members, node))
-            stack += node.children
-        for node in reversed(order):
-            sizes = [len(self._sets[i]) for i in node.members]
-            node.open = len(sizes) + sum(c.open for c in node.children)
-            node.least = min([*sizes, *(c.least for c in node.children)])
-            node.most = max([*sizes, *(c.most for c in node.children)])
+    def _lay_out(self, root: _Node) -> None:
+        """Hold the nodes as arrays, level by level, so that a node's children are neighbours."""
+        nodes, parent, child = [root], [-1], []
+        for i, node in enumerate(nodes):
+            child.append(len(nodes))
+            nodes += node.children
+            parent += [i] * len(node.children)
+        self._parent, self._child = parent, np.array(child)
+        self._children = np.array([len(n.children) for n in nodes])
+        self._length = np.array([len(n.tokens) for n in nodes])
+        self._begin = np.cumsum(self._length) - self._length
+        self._tokens = np.concatenate([n.tokens for n in nodes])
+        self._last = np.array([n.tokens[-1] if len(n.tokens) else -1 for n in nodes])
+        self._depth = np.array([n.depth for n in nodes]) + self._length
+        self._members = [n.members for n in nodes]
+        self._node = {i: k for k, own in enumerate(self._members) for i in own}
+        self._ending = np.array([len(own) for own in self._members])  # sets not taken yet that end here
+        self._open = self._ending.copy()  # and in the whole subtree
+        self._least = np.where(self._ending > 0, self._depth, 2**62)  # sizes of the subtree's sets
+        self._most = np.where(self._ending > 0, self._depth, 0)
+        for i in range(len(nodes) - 1, 0, -1):
+            up = parent[i]
+            self._open[up] += self._open[i]
+            self._least[up] = min(self._least[up], self._least[i])
+            self._most[up] = max(self._most[up], self._most[i])
 
     def take(self, i: int) -> None:
         """Leave set ``i`` out of later searches."""
-        node = self._node.pop(i)
-        while node:
-            node.open -= 1
-            node = node.parent
-
-    def similar(self, own: np.ndarray) -> list[int]:
-        """The sets not taken yet whose Jaccard similarity with ``own`` is at least the limit."""
-        percent, size = self._percent, len(own)
+        node = self._node[i]
+        self._members[node].remove(i)
+        self._ending[node] -= 1
+        while node >= 0:
+            self._open[node] -= 1
+            node = self._parent[node]
+
+    def any_left(self) -> bool:
+        return self._open[0] > 0
+
+    def similar(self, i: int) -> list[int]:
+        """The sets not taken yet whose Jaccard similarity with set ``i`` is at least the limit."""
+        own, percent = self._sets[i], self._percent
+        size = len(own)
+        self._own[own] = True
         found: list[int] = []
-        stack = [(self.root, 0, 0)]
-        while stack:
-            node, overlap, place = stack.pop()  # place: members of own before the node's tokens
-            if not node.open or 100 * node.least * percent > 10_000 * size or (
-                    100 * node.most < percent * size):
-                continue
-            # The overlap that the smallest set below needs at least.
-            need = -(-percent * (size + max(node.least, -(-percent * size // 100))) // (100 + percent))
-            tokens, depth = node.tokens, node.depth
-            for k in range(0, len(tokens), 128):
-                part = tokens[k:k + 128]
-                at = np.searchsorted(own, part)
-                overlap += int((own[np.minimum(at, size - 1)] == part).sum())
-                depth += len(part)
-                place = int(at[-1])
-                if overlap + min(node.most - depth, size - place) < need:
-                    break
-            else:
-                for i in node.members:
-                    if i in self._node and 100 * overlap >= percent * (
-                            size + len(self._sets[i]) - overlap):
-                        found.append(i)
-                stack += [(child, overlap, place) for child in node.children]
+        nodes, overlap = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        while len(nodes):
+            length, depth = self._length[nodes], self._depth[nodes]
+            same = np.cumsum(np.append(0, self._own[self._tokens[_ranges(self._begin[nodes], length)]]))
+            stop = np.cumsum(length)
+            overlap = overlap + same[stop] - same[stop - length]
+            # The overlap that the smallest set below needs, and what the members to come can add.
+            least = np.maximum(self._least[nodes], -(-percent * size // 100))
+            need = -(-percent * (size + least) // (100 + percent))
+            to_come = np.minimum(self._most[nodes] - depth,
+                                 size - np.searchsorted(own, self._last[nodes], side="right"))
+            possible = overlap + to_come >= need
+            nodes, overlap, depth = nodes[possible], overlap[possible], depth[possible]
+            hit = (self._ending[nodes] > 0) & (100 * overlap >= percent * (size + depth - overlap))
+            for node in nodes[hit].tolist():
+                found += self._members[node]
+            children = self._children[nodes]
+            overlap = np.repeat(overlap, children)
+            nodes = _ranges(self._child[nodes], children)
+            possible = ((self._open[nodes] > 0) & (percent * self._least[nodes] <= 100 * size)
+                        & (100 * self._most[nodes] >= percent * size))
+            nodes, overlap = nodes[possible], overlap[possible]
+        self._own[own] = False
         return found
 
 
@@ -158,8 +181,8 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         group[first] = first
         trie.take(first)
         waiting = [first]
-        while waiting and trie.root.open:
-            for i in trie.similar(sets[waiting.pop()]):
+        while waiting and trie.any_left():
+            for i in trie.similar(waiting.pop()):
                 group[i] = first
                 trie.take(i)
                 waiting.append(i)
