@@ -33,8 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them share; emptied ones go."""
-    kept = drop_common_lines(docs, min_docs=10)
+    """Each line that ten or more documents share stays only in the one with the smallest id;
+    documents that this empties go. So one of many copies keeps its text."""
+    kept = drop_common_lines(docs, min_docs=10, keep_first=True)
     return (kept.where("n_dropped = 0 OR length(btrim(text)) > 0")
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 

@@ -151,11 +151,16 @@ def common_lines(lines: DataFrame, index: LineIndex) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """``docs`` with the common lines taken out of the text column, and the new columns
-    ``n_lines`` (before) and ``n_dropped``."""
+    ``n_lines`` (before) and ``n_dropped``. With ``keep_first`` a common line stays in the
+    document with the smallest id that has it, so no line is lost altogether."""
     lines = cut_lineage(document_lines(docs, id_col, text_col))
-    dropped = common_lines(lines, build_index(lines, min_docs))
+    index = build_index(lines, min_docs)
+    if keep_first:
+        first = lines.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n_docs"))
+        lines = lines.join(first.where(F.col("n_docs") >= min_docs), ["key", "id"], "left_anti")
+    dropped = common_lines(lines, index)
     dropped = dropped.select(F.col("id").alias("_line_owner"), "dropped")
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
     kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("dropped", i)), "\n")

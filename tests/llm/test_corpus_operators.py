@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mixmodel.llm import (byte_bpe, chunk_cache, context_tree, cuckoo, impact_index, language_id,
                           library_bpe, license_scan, line_dedup, ngram_join, packing, quality_rules,
                           record_files)
@@ -130,6 +131,13 @@ def test_common_lines_go_and_come_back(spark):
     assert line_dedup.common_lines(lines, again).count() == 4
 
 
+def test_one_of_many_copies_keeps_its_text(spark):
+    copied = "a text with\nmany copies"
+    docs = table(spark, ["own line\nmany copies", *[copied] * 12, "alone"]).withColumn("n_chars", F.lit(0))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.remove_common_lines(spark, docs, "").collect()}
+    assert kept == {0: "own line\nmany copies", 1: "a text with", 13: "alone"}
+
+
 def test_cuckoo_filter_keeps_its_keys():
     keys = [hashlib.md5(b"%d" % i).digest() for i in range(3000)]
     own = cuckoo.CuckooFilter.of(keys[:2000])
