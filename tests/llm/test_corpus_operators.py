@@ -235,6 +235,25 @@ def test_license_detections(spark):
     assert [d.label for d in rows[5].detections] == ["mit"] and not rows[6].detections
 
 
+def test_license_tags_and_texts_without_a_name(spark):
+    tags = {"MIT": ["mit"], "ISC": ["isc"], "MPL-2.0": ["mpl-2.0"], "LGPL-2.1-or-later": ["lgpl-2.1"],
+            "AGPL-3.0": ["agpl-3.0"], "EPL-2.0": ["epl-2.0"], "Zlib": ["zlib"], "MIT-0": ["mit-0"],
+            "GPL-2.0+": ["gpl-2.0"], "Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+            "(LGPL-2.1-or-later AND BSD-3-Clause)": ["bsd-3-clause", "lgpl-2.1"], "Other": []}
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": ["mit"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": ["bsl-1.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that": ["isc"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+        "Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "endorse or promote products": ["bsd", "bsd-3-clause"]}
+    expected = {f"// SPDX-License-Identifier: {tag}\nimport os and zlib": v for tag, v in tags.items()} | texts
+    rows = license_scan.scan_licenses(table(spark, list(expected))).collect()
+    found = {r.doc_id: sorted(d.label for d in r.detections) for r in rows}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def brute_components(texts, n=5, percent=75):
     sets, parent = [], list(range(len(texts)))
     for text in texts:
