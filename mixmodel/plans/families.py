@@ -300,38 +300,37 @@ def rank_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     """Split, select, fit, score and explain one family's models.
 
-    Per segment: aliasing, the AIC search and pruning on the training
-    weeks; hold-out r2 of the chosen model; five-fold cross-validated mean
-    squared error of the chosen terms; and elasticities. One row per final
-    term, model-level figures repeated on each row.
+    Per segment: aliasing, the AIC search and pruning on the training weeks
+    complete in all candidates; a fit of the chosen terms on every training
+    week complete in those; its hold-out r2; its five-fold cross-validated
+    mean squared error; and elasticities. One row per final term,
+    model-level figures repeated on each row.
     """
     study = Study(spark, data_dir, materialise=True)
     frames = family_frames(study, family)
     predictors = frames.predictors
     keep = study.intermediates.keep
+    rows = frames.rows.filter("is_train")
+    common = regression.segment_design(rows, KEYS, TARGET, predictors)
+    picked = keep(models.select_and_fit(common, KEYS, TARGET, predictors).groupBy(*KEYS).agg(
+        F.collect_set(F.when(F.col("term") != config.INTERCEPT, F.col("term"))).alias("_terms"),
+        F.first("n_candidates").alias("n_candidates"), F.first("n_after_aic").alias("n_after_aic")))
     train = keep(design.assign_folds(regression.segment_design(
-        frames.rows.filter("is_train"), KEYS, TARGET, predictors, passthrough=("week",)), KEYS))
-    # One partial-moment pass per (segment, fold) serves both the selection
+        rows.join(picked.select(*KEYS, "_terms"), KEYS), KEYS, TARGET, predictors, passthrough=("week",),
+        allowed={c: f"array_contains(_terms, '{c}')" for c in predictors}), KEYS))
+    # One partial-moment pass per (segment, fold) serves both the final fit
     # (pooled over folds) and the cross-validation (pooled over other folds).
     partials = keep(regression.partial_moments(train, KEYS, [TARGET, *predictors],
                                                by=("fold",)))
-    chosen = keep(models.select_and_fit(train, KEYS, TARGET, predictors, partials=partials))
+    fitted = models.select_and_fit(train, KEYS, TARGET, predictors, select=False, partials=partials)
+    chosen = keep(fitted.drop("n_candidates", "n_after_aic").join(picked.drop("_terms"), KEYS))
     cmap = regression.coefficients_map(chosen, KEYS)
     test = frames.rows.filter(~F.col("is_train"))
     scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
     test_r2 = regression.correlation_r2(scored.filter(F.col("actual").isNotNull()), KEYS) \
         .select(*KEYS, F.col("r2").alias("test_r2"))
 
-    # Cross-validate the chosen terms only: restrict the usable mask of the
-    # fold partials (a few rows per segment) to them.
-    chosen_terms = (chosen.filter(F.col("term") != config.INTERCEPT)
-                    .groupBy(*KEYS).agg(F.collect_set("term").alias("_terms")))
-    restricted = partials.join(chosen_terms, KEYS, "left").withColumn(
-        "used", F.zip_with("used", F.array(*[F.lit(c) for c in predictors]),
-                           lambda u, c: u & F.coalesce(F.array_contains("_terms", c), F.lit(False)))
-    ).drop("_terms")
-    cv = models.cross_validated_coefficients(train, KEYS, TARGET, predictors,
-                                             partials=restricted)
+    cv = models.cross_validated_coefficients(train, KEYS, TARGET, predictors, partials=partials)
     cv_scored = regression.predict(train, regression.coefficients_map(cv, KEYS + ["fold"]),
                                    KEYS + ["fold"], predictors)
     cv_mse = cv_scored.groupBy(*KEYS).agg(

@@ -7,6 +7,7 @@ search and the scoring independently.
 
 import itertools
 import math
+import os
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from mixmodel import config
 from mixmodel.functions.distributions import t_two_sided_p
 from mixmodel.plans import families, fitting, panels
+from mixmodel.plans.study import Study
 
 KEYS = ["sub_category"]
 
@@ -294,6 +296,27 @@ def test_model_job_runs_for_every_segment(spark, small_dir, family):
             assert r.vif is None or r.vif <= config.VIF_MAX
 
 
+@pytest.mark.parametrize("family", ["linear", "distributed_lag"])
+def test_model_job_fits_every_week_complete_in_its_terms(spark, data_root, family):
+    path = os.path.join(data_root, "odd")  # spend of some channels is null in one month
+    rows = families.family_frames(Study(spark, path, materialise=True), family).rows.filter(
+        "is_train").collect()
+    out = families.model_job(spark, path, family).collect()
+    left_out = 0
+    for seg in {r.sub_category for r in out}:
+        estimates = {r.term: r.estimate for r in out if r.sub_category == seg}
+        terms = [t for t in estimates if t != config.INTERCEPT]
+        own = [r for r in rows if r.sub_category == seg and r.gmv is not None]
+        complete = [r for r in own if all(r[t] is not None for t in terms)]
+        assert {r.n_train for r in out if r.sub_category == seg} == {len(complete)}
+        x = np.array([[1.0, *[r[t] for t in terms]] for r in complete])
+        beta = np.linalg.lstsq(x, np.array([float(r.gmv) for r in complete]), rcond=None)[0]
+        assert [estimates[t] for t in (config.INTERCEPT, *terms)] == pytest.approx(beta.tolist(), rel=1e-6)
+        usable = [c for c in families.CANDIDATES[family] if any(r[c] is not None for r in own)]
+        left_out += sum(any(r[c] is None for c in usable) for r in complete)
+    assert left_out  # some of these weeks lack a candidate that no model uses
+
+
 def test_channel_trend_standard_error(spark, small_dir):
     panel = [r.asDict() for r in panels.weekly_panel_build(spark, small_dir).collect()]
     trends = {(r.sub_category, r.channel): r for r in
