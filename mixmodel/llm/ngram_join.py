@@ -107,6 +107,11 @@ def _marked(marks: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (word >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def block_of(own: int, blocks: int) -> int:
+    """The block of an id, by its hash, so that ids with a common remainder spread too."""
+    return int(_mix(np.array([own], dtype=np.int64).view(np.uint64))[0]) % blocks
+
+
 def _link_round(docs: DataFrame, wanted: DataFrame, n: int, percent: int, all_pairs: bool,
                 id_col: str, text_col: str) -> DataFrame:
     """Edges found among classes that share a key of ``wanted`` (``id``, ``key``)."""
@@ -120,7 +125,7 @@ def _link_round(docs: DataFrame, wanted: DataFrame, n: int, percent: int, all_pa
         if key not in large:
             return [0]
         blocks, first = large[key]
-        mine = own % blocks
+        mine = block_of(own, blocks)
         if all_pairs:
             return [min(mine, b) * blocks + max(mine, b) for b in range(blocks)]
         return list(range(blocks)) if own == first else [mine]

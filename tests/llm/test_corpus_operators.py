@@ -286,6 +286,11 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, found)) == brute_components(texts)
 
 
+def test_ids_with_a_common_remainder_spread_over_blocks():
+    counts = Counter(ngram_join.block_of(i, 3) for i in range(0, 9000, 3))
+    assert len(counts) == 3 and max(counts.values()) < 1200
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("doc_id < 0")
     assert quality_rules.quality_ledger(empty).count() == 0
