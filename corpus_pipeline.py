@@ -34,16 +34,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each line that ten or more documents share stays only in the one with the smallest id;
-    documents that this empties go. So one of many copies keeps its text."""
-    kept = drop_common_lines(docs, min_docs=10, keep_first=True)
+    documents that this empties go. So one of many copies keeps its text. Documents without
+    an id are told apart by their text."""
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    kept = drop_common_lines(keyed, min_docs=10, id_col="_key", keep_first=True)
     return (kept.where("n_dropped = 0 OR length(btrim(text)) > 0")
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar documents."""
+    """The document with the smallest id of each group of similar documents, and every
+    document without an id."""
     first = similar_documents(docs, n=5, percent=75).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    named = docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

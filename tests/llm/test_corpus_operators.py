@@ -138,6 +138,16 @@ def test_one_of_many_copies_keeps_its_text(spark):
     assert kept == {0: "own line\nmany copies", 1: "a text with", 13: "alone"}
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(i, f"shared\nown line {i}", 0) for i in range(10)] + [
+        (None, "first\nshared", 0), (None, "shared\nsecond", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.remove_common_lines(spark, docs, "").where("doc_id IS NULL").collect()
+    assert {r.text.replace("shared", "").strip() for r in kept} == {"first", "second"}
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, "").where("doc_id IS NULL").collect()
+    assert sorted(r.text for r in kept) == ["first\nshared", "shared\nsecond"]
+
+
 def test_cuckoo_filter_keeps_its_keys():
     keys = [hashlib.md5(b"%d" % i).digest() for i in range(3000)]
     own = cuckoo.CuckooFilter.of(keys[:2000])
