@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mixmodel import config
 from mixmodel.operators import design, models, regression
 from mixmodel.plans.study import Study
+from mixmodel.session import cut_lineage
 
 KEYS = list(config.SEGMENT_KEYS)
 SEGMENT = KEYS[0]
@@ -312,7 +313,8 @@ def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     keep = study.intermediates.keep
     rows = frames.rows.filter("is_train")
     common = regression.segment_design(rows, KEYS, TARGET, predictors)
-    picked = keep(models.select_and_fit(common, KEYS, TARGET, predictors).groupBy(*KEYS).agg(
+    # A checkpoint, so that the plans of the later steps do not hold the selection's.
+    picked = cut_lineage(models.select_and_fit(common, KEYS, TARGET, predictors).groupBy(*KEYS).agg(
         F.collect_set(F.when(F.col("term") != config.INTERCEPT, F.col("term"))).alias("_terms"),
         F.first("n_candidates").alias("n_candidates"), F.first("n_after_aic").alias("n_after_aic")))
     train = keep(design.assign_folds(regression.segment_design(
