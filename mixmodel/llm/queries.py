@@ -13,8 +13,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixmodel.llm.blocked_ranking import rank_documents
 from mixmodel.llm.byte_bpe import encode_documents
+from mixmodel.llm.chat_format import format_conversations, read_reply, read_turns
 from mixmodel.llm.context_tree import score_documents as score_by_contexts
+from mixmodel.llm.hard_negatives import mine_hard_negatives
 from mixmodel.llm.impact_index import top_k
 from mixmodel.llm.language_id import identify_languages, learn_dictionaries
 from mixmodel.llm.license_scan import scan_licenses
@@ -65,12 +68,17 @@ def document_bpe_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def whole_number_vectors(rows: DataFrame) -> DataFrame:
+    """Embeddings with every component in steps of 1/256, as ``vector``; rows with a null or
+    non-finite component are left out."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    return rows.where(finite).withColumn(
+        "vector", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))).drop("embedding")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products of every fiftieth embedding with all others."""
-    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    vectors = rows.where(finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    vectors = whole_number_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
@@ -122,3 +130,31 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document under links between similar word 5-gram sets."""
     return similar_documents(documents(spark, data_dir), n=5, percent=75)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return rank_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding."""
+    vectors = whole_number_vectors(embeddings)
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Checksums of each conversation's turns and trained replies, read back from its examples."""
+    examples = format_conversations(turns)
+    reply = F.struct("n_turns", read_reply(F.col("text"), F.col("loss_start"), F.col("loss_chars")).alias("reply"))
+    read = examples.groupBy("conv_id").agg(
+        F.max_by("text", "n_turns").alias("whole"), F.sum(F.length("text")).alias("formatted_chars"),
+        F.sort_array(F.collect_list(F.when(F.col("loss_start").isNotNull(), reply))).alias("replies"))
+    said = read.select("conv_id", "formatted_chars", read_turns(F.col("whole")).alias("turns"),
+                       F.array_join("replies.reply", "").alias("loss"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return said.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars")
