@@ -11,7 +11,8 @@ anchor, a code's bound is the product with the code plus the anchor's length
 times the code's radius, so the sum of two codes' bounds holds for every vector
 of their cell. A heap visits cells in the order of that sum. A window is
 certified once its last place scores above the next cell's bound, or once that
-bound lies below the window; the search ends when all windows are.
+bound lies below the window. The search asks for that each time the rows seen have
+doubled, and ends when all windows are certified.
 
 The index is built once, as a table in the shared folder, and serves both the
 search for positives and that for negatives. Defined results: rows with a null
@@ -36,6 +37,8 @@ from mixmodel.session import scratch_path, ship_package
 BLOCK_VECTORS, BLOCK_ANCHORS = 8_192, 4_096
 #: Codes in the codebook of each half, and steps in learning them.
 CODES, STEPS = 16, 5
+#: Rows that a search scores before it first asks whether it is done.
+FIRST_STRETCH = 256
 
 _LEAST, _MOST = -2**62, 2**62
 
@@ -74,6 +77,7 @@ class MultiIndex:
         order = np.lexsort((ids, cell))
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order]
         self._starts = np.searchsorted(cell[order], np.arange(CODES * CODES + 1))
+        self._rows = np.arange(len(ids))
         for half in self._halves:
             del half.nearest
 
@@ -95,24 +99,36 @@ class MultiIndex:
                windows: list[tuple[int, int]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window (least and most score) the ids and scores of the best ``k`` rows of the
         same or of another label."""
-        none = np.empty(0, dtype=np.int64)
-        best = [(none, none)] * len(windows)
-        open_windows = list(range(len(windows)))
-        for bound, members in self.cells(query):
-            open_windows = [w for w in open_windows if bound >= windows[w][0]
-                            and (len(best[w][0]) < k or bound >= best[w][1][-1])]
-            if not open_windows:
+        ids, scores = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        for bound, members in self._stretches(query):
+            # A window is certain if it starts above the bound or has its k rows above it.
+            if all(least > bound or np.count_nonzero((scores > bound) & (scores <= most)) >= k
+                   for least, most in windows):
                 break
-            ids = self.ids[members]
-            fits = ((self.labels[members] == label) == same_label) & (ids != query_id)
-            ids, scores = ids[fits], self.vectors[members][fits] @ query
-            for w in open_windows:
-                inside = (scores >= windows[w][0]) & (scores <= windows[w][1])
-                if inside.any():
-                    i, s = np.append(best[w][0], ids[inside]), np.append(best[w][1], scores[inside])
-                    order = np.lexsort((i, -s))[:k]
-                    best[w] = i[order], s[order]
-        return best
+            fits = members[((self.labels[members] == label) == same_label) & (self.ids[members] != query_id)]
+            ids, scores = np.append(ids, self.ids[fits]), np.append(scores, self.vectors[fits] @ query)
+        order = np.lexsort((ids, -scores))
+        ids, scores = ids[order], scores[order]
+        out = []
+        for least, most in windows:
+            start = np.searchsorted(-scores, -most)
+            stop = max(start, min(start + k, np.searchsorted(-scores, -least, side="right")))
+            out.append((ids[start:stop], scores[start:stop]))
+        return out
+
+    def _stretches(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """Rows of the cells in their order, each time about as many as before, with the bound that
+        holds from there on."""
+        held, first, size, seen = [], None, 0, 0
+        for bound, members in self.cells(query):
+            first = bound if first is None else first
+            held.append(self._rows[members])
+            size += members.stop - members.start
+            if size > max(seen, FIRST_STRETCH):
+                yield first, np.concatenate(held)
+                held, first, size, seen = [], None, 0, seen + size
+        if size:
+            yield first, np.concatenate(held)
 
 
 def _matrix(vectors: list, width: int) -> np.ndarray:
