@@ -100,13 +100,11 @@ def with_line_features(lines: DataFrame) -> DataFrame:
     }).withColumn("promotion_off", prices.promotion_off("product_mrp", "list_price"))
 
 
-def clean_order_lines(lines: DataFrame, calendar: DataFrame,
-                      segments: Sequence[str] | None = config.SEGMENTS,
+def valid_order_lines(lines: DataFrame, segments: Sequence[str] | None = config.SEGMENTS,
                       start: tuple[int, int] = config.PERIOD_START,
-                      end: tuple[int, int] = config.PERIOD_END,
-                      calendar_rows: int | None = None) -> DataFrame:
-    """Scope to the analysed period and segments, drop invalid lines and
-    derive the per-line features every later job uses.
+                      end: tuple[int, int] = config.PERIOD_END) -> DataFrame:
+    """Order lines of the analysed period and segments that pass every cleaning
+    rule, with all their columns and the per-line features but the sale flag.
 
     Repeated lines stay repeated: they are real order lines as exported.
     """
@@ -114,7 +112,16 @@ def clean_order_lines(lines: DataFrame, calendar: DataFrame,
                           & segment_filter(segments))
     valid = (scoped.withColumn("order_ts", dates.parse_order_time("order_date"))
              .filter(complete() & revenue_bound()))
-    featured = with_line_features(valid)
+    return with_line_features(valid)
+
+
+def clean_order_lines(lines: DataFrame, calendar: DataFrame,
+                      segments: Sequence[str] | None = config.SEGMENTS,
+                      start: tuple[int, int] = config.PERIOD_START,
+                      end: tuple[int, int] = config.PERIOD_END,
+                      calendar_rows: int | None = None) -> DataFrame:
+    """The valid order lines with the per-line features every later job uses."""
+    featured = valid_order_lines(lines, segments, start, end)
     return flag_sale_days(featured, calendar, calendar_rows=calendar_rows).select(*CLEAN_COLUMNS)
 
 

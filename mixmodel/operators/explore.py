@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixmodel import config
@@ -73,17 +73,17 @@ def discount_vs_revenue(tagged: DataFrame) -> DataFrame:
 
 def peak_periods(tagged: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` years, months and weeks by revenue; ties go to the earlier
-    period."""
-    def top(grain: str, df: DataFrame, order: list) -> DataFrame:
-        w = Window.partitionBy(F.lit(grain)).orderBy(F.col("gmv").desc(), *order)
-        return (df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                .select(F.lit(grain).alias("grain"), F.col("rank").cast("int"),
-                        "period", F.col("gmv").cast("double")))
-
-    years = gmv_by_year(tagged).withColumn("period", F.col("year").cast("string"))
-    months = (tagged.groupBy("year", "month").agg(F.sum("gmv").alias("gmv"))
-              .withColumn("period", year_month_label("year", "month")))
-    weeks = gmv_by_week(tagged).withColumn("period", F.col("week").cast("string"))
-    return (top("year", years, ["year"])
-            .unionByName(top("month", months, ["year", "month"]))
-            .unionByName(top("week", weeks, ["week"])))
+    period. One aggregation serves all three: each rollup row counts for its
+    year, its month and its week."""
+    def grain(name: str, period: Column, *order: str) -> Column:
+        return F.struct(F.lit(name).alias("grain"), period.cast("string").alias("period"),
+                        F.array(*[F.col(c).cast("int") for c in order]).alias("place"))
+
+    spans = F.array(grain("year", F.col("order_year"), "order_year"),
+                    grain("month", year_month_label("year", "month"), "year", "month"),
+                    grain("week", F.col("week"), "week"))
+    sums = (tagged.select("gmv", F.inline(spans)).groupBy("grain", "period", "place")
+            .agg(F.sum("gmv").cast("double").alias("gmv")))
+    best = Window.partitionBy("grain").orderBy(F.col("gmv").desc(), "place")
+    return (sums.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+            .select("grain", "rank", "period", "gmv"))

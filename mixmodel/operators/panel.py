@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixmodel import config
@@ -74,14 +74,20 @@ def product_tags(avg_mrp: DataFrame, products: DataFrame,
                          *[expr.alias(name) for name, expr in tags.items()])
 
 
-def tag_rollup(rollup: DataFrame, tags: DataFrame, tag_rows: int | None = None) -> DataFrame:
-    """Attach tags to rollup rows; lines of unlisted verticals drop.
+def tag_rollup(rollup: DataFrame, products: DataFrame, product_rows: int | None = None,
+               price: float = config.TIER_PRICE, freq: int = config.TIER_FREQUENCY) -> DataFrame:
+    """Attach the tags of ``product_tags`` to rollup rows; lines of unlisted
+    verticals drop.
 
-    The tag table has one row per listed vertical; it is broadcast after a
-    size check.
+    The mean list price per vertical is a window over the rollup itself, so
+    the order lines are read once; jobs that use no tag don't compute it. The
+    product list is broadcast after a size check.
     """
-    side = size_checked_broadcast(tags.drop("frequency", "avg_mrp"), row_bound=tag_rows)
-    return rollup.join(side, "vertical")
+    listed = rollup.join(size_checked_broadcast(products, row_bound=product_rows), "vertical")
+    vertical = Window.partitionBy("vertical")
+    priced = listed.withColumn("avg_mrp", F.sum("mrp_sum").over(vertical) / F.sum("lines").over(vertical))
+    tags = prices.product_tags("avg_mrp", "frequency", price, freq)
+    return priced.withColumns(tags).drop("avg_mrp", "frequency")
 
 
 def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,

@@ -28,20 +28,22 @@ def _spec(keys: Sequence[str], frame: str = "", order: str = "week") -> str:
     return f"(PARTITION BY {part} ORDER BY `{order}` {frame})"
 
 
-def adstock_expr(x: str, keys: Sequence[str], decay: float = config.ADSTOCK_DECAY) -> str:
+def adstock_expr(x: str, keys: Sequence[str], decay: float | str = config.ADSTOCK_DECAY) -> str:
     """``a[t] = x[t] + decay * a[t-1]`` from ``a = 0``, a null x read as 0.
+    The decay is a number or the name of a double column, constant per segment.
 
     The recursion is a fold over the segment's whole history up to the row;
     segments are weekly series, so histories are short.
     """
     frame = _spec(keys, "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+    rate = f"`{decay}`" if isinstance(decay, str) else f"{float(decay)!r}D"
     return (f"aggregate(collect_list(coalesce(CAST(`{x}` AS DOUBLE), 0D)) OVER {frame}, 0D, "
-            f"(acc, v) -> v + {float(decay)!r}D * acc)")
+            f"(acc, v) -> v + {rate} * acc)")
 
 
 def adstock(panel: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS,
             channels: Sequence[str] = config.CHANNELS,
-            decay: float = config.ADSTOCK_DECAY) -> DataFrame:
+            decay: float | str = config.ADSTOCK_DECAY) -> DataFrame:
     """Add ``<channel>_adstock`` for each channel."""
     return panel.selectExpr("*", *[f"{adstock_expr(c, keys, decay)} AS `{c}_adstock`"
                                    for c in channels])

@@ -65,6 +65,11 @@ class Study:
         return sheets.product_list(self.inputs.product_sheet)
 
     # -- order lines ---------------------------------------------------------
+    @cached_property
+    def valid(self) -> DataFrame:
+        """Valid lines with every raw column, for jobs on products, customers or days."""
+        return cleaning.valid_order_lines(self.inputs.order_lines, self.segments)
+
     @cached_property
     def clean(self) -> DataFrame:
         return cleaning.clean_order_lines(self.inputs.order_lines, self.calendar,
@@ -87,8 +92,8 @@ class Study:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        return panel.tag_rollup(self.rollup, self.tags,
-                                tag_rows=self.sheet_rows("product_sheet"))
+        return panel.tag_rollup(self.rollup, self.products,
+                                product_rows=self.sheet_rows("product_sheet"))
 
     # -- panels --------------------------------------------------------------
     @cached_property

@@ -153,6 +153,12 @@ def sale_calendar(sale_days: DataFrame) -> DataFrame:
             .filter(F.col("sale_date").isNotNull()).distinct())
 
 
+def sale_event_days(sale_days: DataFrame) -> DataFrame:
+    """Distinct (event_name, sale_date) pairs with a valid date."""
+    return (sale_days.select("event_name", parse_date("sale_date").alias("sale_date"))
+            .filter(F.col("sale_date").isNotNull()).distinct())
+
+
 def sale_calendar_rejects(sale_days: DataFrame) -> DataFrame:
     """The sale-calendar entries that do not parse as dates, as typed."""
     return (sale_days.filter(parse_date("sale_date").isNull())
