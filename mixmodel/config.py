@@ -102,6 +102,8 @@ LOG_ZERO = 0.00001
 # Model selection thresholds.
 P_MAX = 0.005
 VIF_MAX = 10.0
+# Weeks needed per predictor where a segment has as many predictors as weeks.
+WEEKS_PER_TERM = 3
 # Relative pivot tolerance on squared residual norms when detecting aliasing.
 ALIAS_TOLERANCE = 1e-10
 # Weights of an aliased term smaller than this are reported as zero.

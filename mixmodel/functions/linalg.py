@@ -93,6 +93,19 @@ class SegmentMoments:
         self.means = np.asarray(means, dtype=float)
         self.c = unpack_upper(comoments, m) if self.n > 1 else np.zeros((m, m))
 
+    @staticmethod
+    def from_rows(values: np.ndarray) -> SegmentMoments:
+        """Moments of complete rows, one column per moment column."""
+        out = SegmentMoments.__new__(SegmentMoments)
+        out.n, width = values.shape
+        out.means = values.mean(axis=0) if out.n else np.zeros(width)
+        centred = values - out.means
+        out.c = centred.T @ centred
+        # Equal values have no spread, whatever rounding their mean leaves.
+        same = (values == values[:1]).all(axis=0)
+        out.c[same, :] = out.c[:, same] = 0.0
+        return out
+
     @staticmethod
     def combine(parts: list[SegmentMoments]) -> SegmentMoments:
         """Pool disjoint row sets (parallel update of means and co-moments)."""
@@ -189,6 +202,19 @@ def _solve_spd(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x / d
 
 
+def z_scores(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns scaled by their mean and n - 1 deviation (NaN: missing), and the deviations.
+    A constant column, or one with fewer than two values, is NaN throughout."""
+    known = ~np.isnan(values)
+    n = known.sum(axis=0)
+    mean = np.where(known, values, 0).sum(axis=0) / np.maximum(n, 1)
+    centred = values - mean
+    sd = np.sqrt((np.where(known, centred, 0) ** 2).sum(axis=0) / np.maximum(n - 1, 1))
+    low, high = np.where(known, values, np.inf).min(axis=0), np.where(known, values, -np.inf).max(axis=0)
+    sd[(n < 2) | (low == high)] = np.nan
+    return centred / sd, sd
+
+
 def coefficient_table(fit: Fit, names: list[str], order: list[int],
                       aliased: dict[int, tuple]) -> list[dict]:
     """Rows for the intercept and every predictor in ``order``: estimate,
@@ -214,13 +240,16 @@ def _coef_row(term: str, order: int, est: float, se: float | None, df: int) -> d
             "std_error": se if df > 0 else None, "t_value": t, "p_value": p}
 
 
-def stepwise(mom: SegmentMoments, start: list[int], target: int = 0) -> list[dict]:
+def stepwise(mom: SegmentMoments, start: list[int], target: int = 0,
+             most: int | None = None) -> tuple[list[dict], list[int]]:
     """Greedy both-direction search by AIC from ``start`` (aliased terms
     already removed). Each step applies the single drop of a current term or
     re-add of a dropped one with the lowest AIC; ties go to the earlier
-    candidate, drops before adds; stops when nothing lowers AIC."""
-    current = list(start)
-    dropped: list[int] = []
+    candidate, drops before adds; stops when nothing lowers AIC.
+
+    With ``most``, the search begins without predictors and never holds more
+    than that: for segments whose full model would fit every week exactly."""
+    current, dropped = (list(start), []) if most is None else ([], list(start))
     best = mom.fit(current, target).aic
     steps = [{"action": "start", "term": None, "aic": best, "n_terms": len(current)}]
     rank = {j: i for i, j in enumerate(start)}
@@ -231,7 +260,7 @@ def stepwise(mom: SegmentMoments, start: list[int], target: int = 0) -> list[dic
             a = mom.fit(cand, target).aic
             if choice is None or a < choice[0]:
                 choice = (a, "drop", j, cand)
-        for j in sorted(dropped, key=rank.get):
+        for j in sorted(dropped, key=rank.get) if most is None or len(current) < most else ():
             cand = sorted(current + [j], key=rank.get)
             a = mom.fit(cand, target).aic
             if choice is None or a < choice[0]:
@@ -247,6 +276,15 @@ def stepwise(mom: SegmentMoments, start: list[int], target: int = 0) -> list[dic
     return steps, current
 
 
+def search(mom: SegmentMoments, accepted: list[int]) -> tuple[list[dict], list[int], bool]:
+    """The AIC search's steps and result, and whether the segment is saturated: with as many
+    coefficients as weeks the full model fits exactly and no drop could improve it, so the
+    search starts without predictors there."""
+    saturated = len(accepted) + 1 >= mom.n
+    steps, chosen = stepwise(mom, accepted, most=mom.n // config.WEEKS_PER_TERM if saturated else None)
+    return steps, chosen, saturated
+
+
 def backward_eliminate(mom: SegmentMoments, start: list[int], target: int = 0,
                        p_max: float = config.P_MAX, vif_max: float = config.VIF_MAX):
     """Drop the largest p-value above ``p_max``, else the largest VIF above

@@ -127,19 +127,24 @@ def clean_order_lines(lines: DataFrame, calendar: DataFrame,
 
 REASONS: tuple[str, ...] = (
     "bad_time", "missing_value", "nonpositive_mrp", "revenue_above_bound",
-    "unlisted_vertical", "kept",
+    "unlisted_vertical", "unlisted_month", "kept",
 )
 
 
-def with_rejection_reason(lines: DataFrame, products: DataFrame,
-                          product_rows: int | None = None) -> DataFrame:
+def with_rejection_reason(lines: DataFrame, products: DataFrame, months: DataFrame,
+                          product_rows: int | None = None, month_rows: int | None = None) -> DataFrame:
     """Tag each line with the first cleaning rule it fails, or 'kept'.
 
-    ``products`` holds the listed verticals; it is broadcast after a size check.
+    ``products`` holds the listed verticals and ``months`` the (year, month)
+    pairs with a promoter score and media spend, without which a line can't
+    enter the weekly panel. Both are broadcast after a size check.
     """
     listed = size_checked_broadcast(
         products.select(F.col("vertical").alias("_listed")).distinct(), row_bound=product_rows)
-    joined = lines.join(listed, F.col("vertical") == F.col("_listed"), "left")
+    known = size_checked_broadcast(
+        months.select("year", "month", F.lit(True).alias("_month")).distinct(), row_bound=month_rows)
+    joined = (lines.join(listed, F.col("vertical") == F.col("_listed"), "left")
+              .join(known, ["year", "month"], "left"))
     missing = F.lit(False)
     for c in REQUIRED_COLUMNS:
         if c != "order_date":
@@ -149,8 +154,9 @@ def with_rejection_reason(lines: DataFrame, products: DataFrame,
               .when(F.col("product_mrp") <= 0, "nonpositive_mrp")
               .when(F.col("gmv") > F.col("product_mrp") * F.col("units"), "revenue_above_bound")
               .when(F.col("_listed").isNull(), "unlisted_vertical")
+              .when(F.col("_month").isNull(), "unlisted_month")
               .otherwise("kept"))
-    return joined.withColumn("reason", reason).drop("_listed")
+    return joined.select(*lines.columns, reason.alias("reason"))
 
 
 def rejection_metrics(segments: Sequence[str], column: str = "sub_category") -> list[Column]:

@@ -213,15 +213,16 @@ def predict(rows: DataFrame, coef_map: DataFrame, keys: Sequence[str],
     """Intercept plus each estimated coefficient times the row's value.
 
     Predictors that the segment does not use count as 0; a null value of a
-    used one gives a null prediction. A static expression over the candidate list,
+    used one, or a segment without a fit, gives a null prediction. A static expression over the candidate list,
     evaluated in codegen after a join on the segment keys.
     """
-    joined = rows.join(coef_map, list(keys))
+    joined = rows.join(coef_map, list(keys), "left")
     terms = [f"coalesce(try_element_at(coef, '{config.INTERCEPT}'), 0D)"]
     for c in predictors:
         est = f"try_element_at(coef, '{c}')"
         terms.append(f"CASE WHEN {est} IS NOT NULL THEN {est} * {_q(c)} ELSE 0D END")
-    return joined.withColumn(out, F.expr(" + ".join(terms))).drop("coef")
+    fitted = F.expr(" + ".join(terms))
+    return joined.withColumn(out, F.when(F.col("coef").isNotNull(), fitted)).drop("coef")
 
 
 def correlation_r2(df: DataFrame, keys: Sequence[str], actual: str = "actual",

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixmodel import config
-from mixmodel.operators import design, models, regression
+from mixmodel.operators import design, models, regression, weekly_models
 from mixmodel.plans.study import Study
-from mixmodel.session import cut_lineage
 
 KEYS = list(config.SEGMENT_KEYS)
 SEGMENT = KEYS[0]
@@ -298,56 +297,38 @@ def rank_elasticities(spark: SparkSession, data_dir: str) -> DataFrame:
                     "elasticity", "polarity")
 
 
+def split_and_drawn(panel: DataFrame) -> DataFrame:
+    """The panel with its training weeks marked and ``draw``, the random order of
+    weeks that deals out the folds."""
+    draw = F.row_number().over(design.split_rank(KEYS, config.CV_SEED))
+    return design.train_sample(panel, KEYS).withColumn("draw", draw)
+
+
 def model_job(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     """Split, select, fit, score and explain one family's models.
 
-    Per segment: aliasing, the AIC search and pruning on the training weeks
-    complete in all candidates; a fit of the chosen terms on every training
-    week complete in those; its hold-out r2; its five-fold cross-validated
-    mean squared error; and elasticities. One row per final term,
+    The plan reads the order lines once, builds the panel and solves each
+    segment's weeks in one grouped step: the search by AIC, pruning, the final
+    fit, its hold-out r2, its cross-validated mean squared error and its
+    elasticities (``weekly_models.select_model``). One row per final term,
     model-level figures repeated on each row.
     """
-    study = Study(spark, data_dir, materialise=True)
-    frames = family_frames(study, family)
-    predictors = frames.predictors
-    keep = study.intermediates.keep
-    rows = frames.rows.filter("is_train")
-    common = regression.segment_design(rows, KEYS, TARGET, predictors)
-    # A checkpoint, so that the plans of the later steps do not hold the selection's.
-    picked = cut_lineage(models.select_and_fit(common, KEYS, TARGET, predictors).groupBy(*KEYS).agg(
-        F.collect_set(F.when(F.col("term") != config.INTERCEPT, F.col("term"))).alias("_terms"),
-        F.first("n_candidates").alias("n_candidates"), F.first("n_after_aic").alias("n_after_aic")))
-    train = keep(design.assign_folds(regression.segment_design(
-        rows.join(picked.select(*KEYS, "_terms"), KEYS), KEYS, TARGET, predictors, passthrough=("week",),
-        allowed={c: f"array_contains(_terms, '{c}')" for c in predictors}), KEYS))
-    # One partial-moment pass per (segment, fold) serves both the final fit
-    # (pooled over folds) and the cross-validation (pooled over other folds).
-    partials = keep(regression.partial_moments(train, KEYS, [TARGET, *predictors],
-                                               by=("fold",)))
-    fitted = models.select_and_fit(train, KEYS, TARGET, predictors, select=False, partials=partials)
-    chosen = keep(fitted.drop("n_candidates", "n_after_aic").join(picked.drop("_terms"), KEYS))
-    cmap = regression.coefficients_map(chosen, KEYS)
-    test = frames.rows.filter(~F.col("is_train"))
-    scored = regression.predict(test, cmap, KEYS, predictors).withColumnRenamed(TARGET, "actual")
-    test_r2 = regression.correlation_r2(scored.filter(F.col("actual").isNotNull()), KEYS) \
-        .select(*KEYS, F.col("r2").alias("test_r2"))
-
-    cv = models.cross_validated_coefficients(train, KEYS, TARGET, predictors, partials=partials)
-    cv_scored = regression.predict(train, regression.coefficients_map(cv, KEYS + ["fold"]),
-                                   KEYS + ["fold"], predictors)
-    cv_mse = cv_scored.groupBy(*KEYS).agg(
-        F.avg((F.col(TARGET) - F.col("predicted")) ** 2).alias("cv_mse"))
-
-    e = elasticities(chosen, train, frames, predictors)
-    out = (chosen.join(e, KEYS + ["term"], "left").join(test_r2, KEYS, "left")
-           .join(cv_mse, KEYS, "left"))
-    return study.intermediates.release(out.select(
+    study = Study(spark, data_dir)
+    panel = study.lag_panel if family in LAG_FAMILIES else study.panel
+    scaled = family != "multiplicative"
+    rows = split_and_drawn(panel if scaled else design.log_transform(panel, KEYS))
+    names = CANDIDATES[family]
+
+    def task(segment, weeks, values):
+        return weekly_models.select_model(names, values[:, :-2], values[:, -2] == 1, values[:, -1], scaled)
+
+    out = weekly_models.solve_weeks(rows, KEYS, [TARGET, *names, "is_train", "draw"], task,
+                                    weekly_models.MODEL_SCHEMA)
+    return out.select(
         F.lit(family).alias("family"), *KEYS, "term", "estimate", "std_error", "p_value", "vif",
         "elasticity", "elasticity_raw",
-        F.when(F.col("term") != config.INTERCEPT, polarity()).alias("polarity"),
-        F.col("n").alias("n_train"), F.col("r2").alias("train_r2"),
-        F.col("adj_r2").alias("train_adj_r2"), "test_r2", "cv_mse", "n_candidates",
-        "n_after_aic"))
+        F.when(F.col("term") != config.INTERCEPT, polarity()).alias("polarity"), "n_train", "train_r2",
+        "train_adj_r2", "test_r2", "cv_mse", "n_candidates", "n_after_aic", "status")
 
 
 def model_selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:

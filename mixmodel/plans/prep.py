@@ -164,8 +164,11 @@ def cleaning_rejections(spark: SparkSession, data_dir: str,
     scoped = inputs.order_lines.filter(
         dates.in_period() & cleaning.segment_filter(config.SEGMENTS))
     products = sheets.product_list(inputs.product_sheet)
-    tagged = cleaning.with_rejection_reason(scoped, products,
-                                            product_rows=inputs.product_sheet.count())
+    months = sheets.nps_monthly(inputs.nps_sheet).join(
+        sheets.media_weekly_rates(inputs.media_sheet), ["year", "month"], "left_semi")
+    tagged = cleaning.with_rejection_reason(
+        scoped, products, months, product_rows=inputs.product_sheet.count(),
+        month_rows=12 * inputs.nps_sheet.count())
     counts = Observation("cleaning_rejections")
     observed = tagged.observe(counts, *cleaning.rejection_metrics(config.SEGMENTS))
     path = quarantine_path or scratch_path(spark, "order_lines_quarantine")

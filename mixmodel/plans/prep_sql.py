@@ -218,7 +218,8 @@ VERTICAL_TAGS = "WITH " + TAGGED_LINES_CTE + "\nSELECT * FROM tags"
 
 CLEANED_LINES = "WITH " + CLEAN_LINES_CTE + "\nSELECT * FROM clean"
 
-REJECTION_COUNTS = "WITH " + PARSED_LINES_CTE + "," + PRODUCT_LIST_CTE + """,
+REJECTION_COUNTS = "WITH " + ",".join(
+    [PARSED_LINES_CTE, PRODUCT_LIST_CTE, MONTHLY_NPS_CTE, WEEKLY_MEDIA_CTE]) + """,
 reasons AS (
   SELECT p.sub_category, p.gmv,
     CASE WHEN p.ts IS NULL THEN 'bad_time'
@@ -228,6 +229,8 @@ reasons AS (
          WHEN p.product_mrp <= 0 THEN 'nonpositive_mrp'
          WHEN p.gmv > p.product_mrp * p.units THEN 'revenue_above_bound'
          WHEN p.vertical NOT IN (SELECT vertical FROM products) THEN 'unlisted_vertical'
+         WHEN (p.year, p.month) NOT IN (SELECT (n.year, n.month) FROM nps n JOIN media m
+                                        ON n.year = m.year AND n.month = m.month) THEN 'unlisted_month'
          ELSE 'kept' END AS reason
   FROM parsed p
   WHERE ((p.year = 2015 AND p.month >= 7) OR (p.year = 2016 AND p.month <= 6))

@@ -378,6 +378,32 @@ def test_rejection_report_matches_quarantine(spark, data_dir, tmp_path):
     assert sum(r.lines for r in report.values()) == scoped.count()
 
 
+def test_lines_of_unlisted_months_are_rejected(spark):
+    # Made-up lines: one each of a listed month, an unlisted month and an unlisted vertical.
+    rows = [("2015-07-02 10:00:00", 2015, 7, "Speaker"), ("2015-08-02 10:00:00", 2015, 8, "Speaker"),
+            ("2015-08-02 10:00:00", 2015, 8, "Kite")]
+    lines = spark.createDataFrame(
+        [(*r, 10.0, 1, "COD", 2, "HomeAudio", 20.0, 1) for r in rows],
+        "order_date string, year int, month int, vertical string, gmv double, units long, payment_type string, "
+        "sla int, sub_category string, product_mrp double, product_procurement_sla int")
+    products = spark.createDataFrame([("Speaker",)], "vertical string")
+    months = spark.createDataFrame([(2015, 7), (2016, 8)], "year int, month int")
+    tagged = cleaning.with_rejection_reason(lines, products, months)
+    assert tagged.columns == [*lines.columns, "reason"]
+    assert {(r.month, r.vertical): r.reason for r in tagged.collect()} == {
+        (7, "Speaker"): "kept", (8, "Speaker"): "unlisted_month", (8, "Kite"): "unlisted_vertical"}
+
+
+def test_holdout_prediction_needs_a_fit(spark):
+    # Made-up weeks: the second segment has no coefficients.
+    weeks = spark.createDataFrame([("a", 1, 2.0), ("a", 2, None), ("b", 1, 2.0)], "sub_category string, week int, x double")
+    coefs = spark.createDataFrame([("a", "(Intercept)", 1.0), ("a", "x", 3.0)],
+                                  "sub_category string, term string, estimate double")
+    scored = regression.predict(weeks, regression.coefficients_map(coefs, ["sub_category"]), ["sub_category"], ["x"])
+    assert {(r.sub_category, r.week): r.predicted for r in scored.collect()} == {
+        ("a", 1): 7.0, ("a", 2): None, ("b", 1): None}
+
+
 def test_one_step_solve_pools_many_partitions(spark):
     # Made-up rows: two segments spread over seven partitions, so each
     # segment's moments are pooled from several partials.
