@@ -3,8 +3,8 @@
 A dynamic program chooses where the token stream of a partition is cut. A cut
 costs nothing at a document's end, a little at a sentence's end and more inside
 a sentence; a sequence costs one for each token of padding up to its full
-length, unless its length is a power of two. Because padding grows linearly,
-the best previous cut within reach comes from a monotone queue.
+length. Because padding grows linearly, the best previous cut within reach comes
+from a monotone queue.
 
 Defined results: a null text is encoded as an empty one, so it holds just its
 end token; repeated rows are packed one by one; an empty table gives no pieces.
@@ -33,11 +33,6 @@ def choose_cuts(position: np.ndarray, penalty: np.ndarray, size: int) -> list[in
 
     Neighbouring positions are at most ``size`` apart.
     """
-    exact: dict[int, list[int]] = {}  # earlier positions at a distance that needs no padding
-    for length in (1 << k for k in range(size.bit_length() - 1)):
-        at = np.searchsorted(position, position - length)
-        for j in np.flatnonzero((position[at] == position - length) & (position >= length)).tolist():
-            exact.setdefault(j, []).append(int(at[j]))
     where, fee = position.tolist(), penalty.tolist()
     cost, back = [0] * len(where), [0] * len(where)
     queue: deque[tuple[int, int]] = deque([(0, 0)])  # cost plus position, ascending, and index
@@ -45,11 +40,8 @@ def choose_cuts(position: np.ndarray, penalty: np.ndarray, size: int) -> list[in
         here = where[j]
         while where[queue[0][1]] < here - size:
             queue.popleft()
-        best, back[j] = queue[0][0] + size - here, queue[0][1]
-        for i in exact.get(j, ()):
-            if cost[i] < best:
-                best, back[j] = cost[i], i
-        cost[j] = best + fee[j]
+        best, back[j] = queue[0]
+        cost[j] = best + size - here + fee[j]
         key = cost[j] + here
         while queue and queue[-1][0] >= key:
             queue.pop()

@@ -179,7 +179,7 @@ def test_packing_keeps_every_token_once(spark):
         assert [p.offset for p in own] == np.cumsum([0, *[p.length for p in own]])[:-1].tolist()
         size = sum(p.length for p in own)
         assert size <= 1024
-        padding += 0 if size & (size - 1) == 0 else 1024 - size
+        padding += 1024 - size
     assert padding < 0.1 * sum(p.length for p in pieces)  # three small partitions end early
 
 
@@ -191,12 +191,9 @@ def test_cheapest_cuts_equal_all_ways_to_cut():
         cost = [0]
         for j in range(1, len(position)):
             gaps = [(int(position[j] - position[i]), cost[i]) for i in range(j)]
-            cost.append(fee[j] + min(c + (0 if g & (g - 1) == 0 else 16 - g) for g, c in gaps if g <= 16))
+            cost.append(fee[j] + min(c + 16 - g for g, c in gaps if g <= 16))
         cuts = packing.choose_cuts(position, fee, 16)
-        own = sum(fee[cuts])
-        for gap in np.diff(position[[0, *cuts]]).tolist():
-            own += 0 if gap & (gap - 1) == 0 else 16 - gap
-        assert own == cost[-1]
+        assert sum(fee[cuts]) + sum(16 - np.diff(position[[0, *cuts]])) == cost[-1]
 
 
 def test_records_come_back_in_order(spark):
