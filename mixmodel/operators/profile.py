@@ -1,22 +1,27 @@
 """Column profiles and missing-value counts of a raw table.
 
-Exact quartiles are found without gathering a column in one place: a first
-pass brackets each quantile with a bounded-error sketch (``percentile_approx``),
-a second pass counts the values below each bracket and the distinct values
-inside it, and the order statistics are read from those counts. Only the
-values inside a bracket -- about ``4 n / accuracy`` of them -- are ever grouped
-together, whatever the table size.
+Exact quartiles take two scans of the table. The first brackets each quantile
+with a bounded-error sketch (``percentile_approx``) beside the other statistics;
+the second counts the distinct values inside the brackets and what lies between
+them. The order statistics are then searched for in that stored, much smaller
+table: each step counts its values in a fixed number of ranges and goes on in the
+range that holds the wanted rank. No task ever sorts or holds a column.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mixmodel.session import cut_lineage
+
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
+#: Ranges that one step of the search for an order statistic tells apart.
+SEARCH_RANGES = 1000
 PROFILE_SCHEMA = ("column_name string, min double, q1 double, median double, mean double, "
                   "q3 double, max double, nulls bigint")
 
@@ -72,86 +77,89 @@ def column_profile_approx(df: DataFrame, cols: Sequence[str] | None = None,
     ])))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES,
-                    accuracy: int = 100000) -> DataFrame:
-    """Exact quantiles interpolating between order statistics, the p-quantile
-    of n sorted values lying at 0-based position p (n - 1).
-
-    Returns (column_name, prob, value). Two distributed passes; the small
-    bracket bounds (two numbers per column and quantile) are the only values
-    that reach the driver.
-    """
-    spark = df.sparkSession
-    cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    sizes = df.agg(*[F.count(x[c]).alias(f"{c}__n") for c in cols],
-                   *[F.min(x[c]).alias(f"{c}__min") for c in cols],
-                   *[F.max(x[c]).alias(f"{c}__max") for c in cols]).first()
-    # Sketch ranks are within n / accuracy of the asked rank; the extra 2 / n
-    # covers the step between sketch ranks and interpolation positions.
-    asked = {}
-    for c in cols:
-        n = sizes[f"{c}__n"]
-        if n:
-            slack = 2.0 / accuracy + 2.0 / n
-            asked[c] = [b for p in probs for b in (max(p - slack, 0.0), min(p + slack, 1.0))]
-    brackets = []
-    if asked:
-        sketch = df.agg(*[F.percentile_approx(x[c], asked[c], accuracy).alias(c)
-                          for c in asked]).first()
-        for c, bounds in asked.items():
-            b = sketch[c]
-            for i, p in enumerate(probs):
-                lo = sizes[f"{c}__min"] if bounds[2 * i] == 0.0 else b[2 * i]
-                hi = sizes[f"{c}__max"] if bounds[2 * i + 1] == 1.0 else b[2 * i + 1]
-                brackets.append((c, float(p), int(sizes[f"{c}__n"]), float(lo), float(hi)))
-    if not brackets:
-        return spark.createDataFrame([], "column_name string, prob double, value double")
-
-    below_aggs = [F.count_if(F.col(c).cast("double") < lo).alias(f"b{j}")
-                  for j, (c, p, n, lo, hi) in enumerate(brackets)]
-    inside = df.select(F.inline(F.array(*[
-        F.struct(F.lit(j).alias("j"),
-                 F.when(F.col(c).cast("double").between(lo, hi), F.col(c).cast("double"))
-                 .alias("v"))
-        for j, (c, p, n, lo, hi) in enumerate(brackets)
-    ]))).filter(F.col("v").isNotNull()).groupBy("j", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    below_row = df.agg(*below_aggs)
-    below = below_row.select(F.inline(F.array(*[
-        F.struct(F.lit(j).alias("j"), F.col(f"b{j}").alias("below"))
-        for j in range(len(brackets))
-    ])))
-    meta = spark.createDataFrame(
-        [(j, c, p, n) for j, (c, p, n, lo, hi) in enumerate(brackets)],
-        "j int, column_name string, prob double, n bigint")
-    w = Window.partitionBy("j").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(below, "j").join(meta, "j")
-              .withColumn("end", F.col("below") + F.sum("cnt").over(w))
-              .withColumn("start", F.col("end") - F.col("cnt"))
-              .withColumn("h", F.col("prob") * (F.col("n") - 1)))
-    # A value covers 0-based ranks [start, end); pick the two around h.
-    lo_pos, hi_pos = F.floor("h"), F.ceil("h")
-    picked = ranked.groupBy("j", "column_name", "prob", "h").agg(
-        F.min(F.when((F.col("start") <= lo_pos) & (lo_pos < F.col("end")), F.col("v"))).alias("v_lo"),
-        F.min(F.when((F.col("start") <= hi_pos) & (hi_pos < F.col("end")), F.col("v"))).alias("v_hi"))
-    return picked.select(
-        "column_name", "prob",
-        (F.col("v_lo") + (F.col("h") - F.floor("h")) * (F.col("v_hi") - F.col("v_lo"))).alias("value"))
+def _brackets(sketch: Sequence[float]) -> list[tuple[float, float]]:
+    """Disjoint ascending ranges that cover the (low, high) pairs of ``sketch``."""
+    out: list[tuple[float, float]] = []
+    for low, high in sorted(zip(sketch[::2], sketch[1::2])):
+        if out and low <= out[-1][1]:
+            out[-1] = (out[-1][0], max(high, out[-1][1]))
+        else:
+            out.append((low, high))
+    return out
+
+
+def _value_counts(df: DataFrame, brackets: dict[str, list[tuple[float, float]]]) -> DataFrame:
+    """Rows (column ``c``, ``low``, ``high``, ``n``): each distinct value inside a bracket, and all
+    values of each gap between brackets together. Partial aggregation keeps what is shuffled small."""
+    spots = []
+    for i, (name, spans) in enumerate(brackets.items()):
+        x = F.col(name).cast("double")
+        place, inside = F.lit(0), F.lit(False)
+        for low, high in spans:
+            place = place + (x >= low).cast("int") + (x > high).cast("int")
+            inside = inside | x.between(low, high)
+        spots.append(F.struct(F.lit(i).alias("c"), place.alias("place"), F.when(inside, x).alias("v"), x.alias("x")))
+    return (df.select(F.inline(F.array(*spots))).filter(F.col("x").isNotNull()).groupBy("c", "place", "v")
+            .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count(F.lit(1)).alias("n"))
+            .drop("place", "v"))
+
+
+def _order_statistics(counts: DataFrame, wanted: list[tuple[int, int]],
+                      ranges: int = SEARCH_RANGES) -> dict[tuple[int, int], float]:
+    """The value at each (column number, rank from 0), by narrowing the range that holds it."""
+    spark = counts.sparkSession
+    found: dict[tuple[int, int], float] = {}
+    # Where each search stands: the range of values left and the rank within it.
+    left = {w: (-math.inf, math.inf, w[1]) for w in set(wanted)}
+    while left:
+        searches = list(left)
+        table = spark.createDataFrame(
+            [(i, c, *left[c, r][:2]) for i, (c, r) in enumerate(searches)], "i int, c int, a double, b double")
+        half = lambda c: F.col(c) / 2  # so that no difference overflows
+        step = F.floor((half("low") - half("a")) / (half("b") - half("a")) * ranges)
+        spread = counts.join(F.broadcast(table), "c").filter("low BETWEEN a AND b").withColumn(
+            "range", F.when((F.col("a") > -math.inf) & (F.col("a") < F.col("b")), step).otherwise(0))
+        # The lowest and the highest entry fall in different ranges, so each step narrows.
+        rows = spread.groupBy("i", "range").agg(
+            F.min("low").alias("low"), F.max("low").alias("last"), F.max("high").alias("high"),
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).orderBy("i", "low").collect()
+        for i, search in enumerate(searches):
+            *_, rank = left.pop(search)
+            for r in (r for r in rows if r.i == i):
+                if rank < r.n:
+                    break
+                rank -= r.n
+            if r.parts == 1:
+                # A gap is only ever asked for its first or last value.
+                found[search] = r.low if rank == 0 else r.high
+            else:
+                left[search] = r.low, r.last, rank
+    return found
 
 
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None,
                    accuracy: int = 100000) -> DataFrame:
-    """Exact min, quartiles, mean, max and null count per numeric column."""
+    """Exact min, quartiles, mean, max and null count per numeric column.
+
+    The p-quantile of n sorted values lies at position p (n - 1), counted from 0,
+    and interpolates between its neighbours. A column without values has none."""
     cols = list(cols or numeric_columns(df))
-    stats = df.agg(*_moments(df, cols)).select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__min").alias("min"),
-                 F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__max").alias("max"),
-                 F.col(f"{c}__nulls").alias("nulls"))
-        for c in cols
-    ])))
-    q = exact_quantiles(df, cols, QUARTILES, accuracy)
-    wide = q.groupBy("column_name").pivot("prob", list(QUARTILES)).agg(F.first("value"))
-    wide = wide.toDF("column_name", "q1", "median", "q3")
-    return stats.join(wide, "column_name", "left").select(
-        "column_name", F.col("min").cast("double"), "q1", "median", F.col("mean").cast("double"),
-        "q3", F.col("max").cast("double"), F.col("nulls").cast("bigint"))
+    slack = 3.0 / accuracy  # the sketch is off by a rank share of 1 / accuracy at most
+    asked = [b for p in QUARTILES for b in (max(p - slack, 0.0), min(p + slack, 1.0))]
+    first = df.agg(*_moments(df, cols), *[
+        F.percentile_approx(F.col(c).cast("double"), asked, accuracy).alias(f"{c}__q") for c in cols]).first()
+    known = [c for c in cols if first[f"{c}__n"]]
+    wanted = {(i, p): p * (first[f"{c}__n"] - 1) for i, c in enumerate(known) for p in QUARTILES}
+    ranks = [(i, rank) for (i, _), h in wanted.items() for rank in (math.floor(h), math.ceil(h))]
+    value = _order_statistics(cut_lineage(_value_counts(
+        df, {c: _brackets(first[f"{c}__q"]) for c in known})), ranks) if known else {}
+    rows = []
+    for c in cols:
+        quartiles = [None] * 3
+        if c in known:
+            at = [(known.index(c), wanted[known.index(c), p]) for p in QUARTILES]
+            pairs = [(value[i, math.floor(h)], value[i, math.ceil(h)], h % 1) for i, h in at]
+            quartiles = [low + share * (high - low) for low, high, share in pairs]
+        rows.append((c, first[f"{c}__min"], *quartiles[:2], first[f"{c}__mean"], quartiles[2],
+                     first[f"{c}__max"], first[f"{c}__nulls"]))
+    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mixmodel import config
 from mixmodel.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
-from mixmodel.operators import (cleaning, design, models, panel, regression, timeseries,
+from mixmodel.operators import (cleaning, design, models, panel, profile, regression, timeseries,
                                 trends)
 from mixmodel.sources import schemas, sheets
 
@@ -378,6 +378,25 @@ def test_rejection_report_matches_quarantine(spark, data_dir, tmp_path):
     assert sum(r.lines for r in report.values()) == scoped.count()
 
 
+@pytest.mark.parametrize("accuracy", [20, 100000])
+def test_quartiles_of_wide_repeated_and_tiny_columns(spark, accuracy):
+    """A coarse sketch leaves many values in the brackets, so the search takes several steps."""
+    rng = np.random.default_rng(8)
+    n = 3000
+    data = {"wide": np.exp(rng.normal(0, 40, n)) * rng.choice([-1, 1], n), "few": rng.integers(0, 3, n) * 1.0,
+            "same": np.full(n, 7.5), "close": 1e9 + rng.integers(0, 2000, n) * 1e-6}
+    rows = [(*r, i if i < 4 else None, None) for i, r in enumerate(zip(*(v.tolist() for v in data.values())))]
+    names = [*data, "tiny", "none"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in data) + ", tiny int, none int").repartition(5)
+    found = {r.column_name: r for r in profile.column_profile(df, accuracy=accuracy).collect()}
+    data["tiny"] = np.arange(4.0)
+    for name in names[:-1]:
+        want = np.quantile(data[name], [0, 0.25, 0.5, 0.75, 1])
+        r = found[name]
+        assert [r.min, r.q1, r.median, r.q3, r.max] == pytest.approx(want.tolist(), rel=1e-12), name
+    assert found["none"][1:] == (None,) * 6 + (n,)
+
+
 def test_lines_of_unlisted_months_are_rejected(spark):
     # Made-up lines: one each of a listed month, an unlisted month and an unlisted vertical.
     rows = [("2015-07-02 10:00:00", 2015, 7, "Speaker"), ("2015-08-02 10:00:00", 2015, 8, "Speaker"),
