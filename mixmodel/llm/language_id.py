@@ -69,8 +69,10 @@ class Classifier:
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], min_score: float = MIN_SCORE,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``language``: ``pred``, ``score`` (0 to 1) and ``accepted``."""
+    """``docs`` with a struct column ``language``: ``pred``, ``score`` (0 to 1) and ``accepted``.
+    A column of that name is replaced; repeated rows give repeated results."""
     ship_package(docs.sparkSession)
+    docs = docs.drop("language")
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
     at = docs.columns.index(text_col)
     kind = pa.struct([("pred", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())])

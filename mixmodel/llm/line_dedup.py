@@ -161,13 +161,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, id_col: str = "doc_id
         first = lines.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n_docs"))
         lines = lines.join(first.where(F.col("n_docs") >= min_docs), ["key", "id"], "left_anti")
     dropped = common_lines(lines, index)
-    dropped = dropped.select(F.col("id").alias("_line_owner"), "dropped")
+    dropped = dropped.select(F.col("id").alias("_line_owner"), F.col("dropped").alias("_line_numbers"))
     split = F.split(F.coalesce(F.col(text_col), F.lit("")), "\n", -1)
-    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("dropped", i)), "\n")
-    text = F.when(F.col("dropped").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(kept)
+    kept = F.array_join(F.filter(split, lambda x, i: ~F.array_contains("_line_numbers", i)), "\n")
+    text = F.when(F.col("_line_numbers").isNull(), F.coalesce(F.col(text_col), F.lit(""))).otherwise(kept)
     joined = docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_line_owner")), "left")
     own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return joined.select(
         *[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in own],
         F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size(F.array_distinct("dropped")), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size(F.array_distinct("_line_numbers")), F.lit(0)).cast("long").alias("n_dropped"))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from mixmodel.llm import blocked_ranking, chat_format, hard_negatives, queries
 
 
@@ -140,3 +141,24 @@ def test_repeated_and_unordered_turns(spark):
     digest = queries.conversation_digests(table).first()
     assert (digest.n_turns, digest.loss_chars) == (4, 1)
     assert chat_format.format_conversations(table.limit(0)).count() == 0
+
+
+def test_pipeline_keeps_columns_of_any_name(spark):
+    """Columns named like the operators' own, and repeated rows, pass through every stage."""
+    rng = random.Random(7)
+    words = {"aa": ["lorem", "tolem", "remo", "olem", "melor"], "bb": ["skja", "jask", "ksaj", "asjk", "jaks"]}
+    rows = []
+    for i in range(80):
+        lang = "ab"[i % 2] * 2
+        text = " ".join("".join(rng.choices(words[lang], k=2)) for _ in range(60))
+        rows.append((i, text, lang, len(text), f"q{i}", f"l{i}", f"d{i}", i, "mine"))
+    rows += [rows[0], rows[0], (90, "too short", "aa", 9, "q", "l", "d", 0, "mine")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, quality string, "
+                                       "language string, dropped string, n_lines int, others string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns, name
+        found = {tuple(r) for r in kept.collect()}
+        assert found and found <= set(rows), name
+        assert name != "quality rules" or 90 not in {r[0] for r in found}
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").select("doc_id").distinct().count() == 81
