@@ -1,16 +1,18 @@
 """Language-model scores by context-tree weighting over bytes.
 
 Each byte is coded as eight binary decisions. For every decision there is a
-context tree whose nodes are the last 0 to 3 bytes; a node estimates its bit by
+context tree whose nodes are the last 0 to 5 bytes; a node estimates its bit by
 Krichevsky and Trofimov's rule, and the weighting mixes the estimates of all
 depths by how well each explained the training text. Scores are log10
-probabilities of a text in lower case (A-Z only) with an end mark, so texts of
-any length compare.
-
-Counts cover all training texts. The tree keeps the contexts that hold at least
-a fixed share of the training bytes, so its size has a bound that
-does not grow with the corpus; what follows a rarer context is pooled with its
-siblings. Defined results: a null text is an empty one.
+probabilities of a text in lower case (A-Z only) with an end mark; ``bits_per_byte``
+is the code length that follows, so texts of any length compare.
+
+Counts cover all training texts, and the tree keeps every context that occurs at
+least ``MIN_COUNT`` times in them, so it grows with the corpus; what follows a rarer
+context is pooled with its siblings. The tree is a Spark table with a row for each
+context and following byte. Its branches are weighted side by side, one for each last two
+bytes; only what lies above them is mixed in one place. Texts look up their frequent
+rows in a broadcast table of bounded size and meet the others in a join.
 """
 
 from __future__ import annotations
@@ -18,73 +20,92 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixmodel.llm.chunk_cache import bounded_slices
 from mixmodel.session import cut_lineage, ship_package
 
-DEPTH = 3
-#: A context is kept if it precedes at least one in so many bytes; so there are at most so
-#: many contexts of each length.
-CONTEXT_SHARE = 2**14
+DEPTH = 5
+#: Contexts of this length start the branches; those above them have at most 2**24 nodes.
+BRANCH = 2
+MIN_COUNT = 2
 EDGE = b"\xff"  # never part of UTF-8; stands before, between and after texts
 END_TOKEN = b"\n"  # the end of a text among its words
 #: Words with at least this share of all tokens are looked up in the workers; there are
 #: at most so many of them. Others meet their counts in a join.
 FREQUENT_SHARE = 2**20
+#: The same for contexts with their following byte, as a share of all training bytes.
+FREQUENT_GRAM_SHARE = 2**23
+#: Rows of the tree that one task weights at once, if no branch is larger.
+BRANCH_ROWS = 2**17
+LN2 = np.log(2)
 
 
-def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each position's context and byte as one 32-bit number, and where each text's begin
-    and end (its end mark included)."""
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with its context as one number (the byte lowest, the one before it
+    highest), end marks included, and how many of them each text has."""
     gap = EDGE * DEPTH
-    data = np.frombuffer(gap + gap.join(texts) + gap, dtype=np.uint8).astype(np.uint32)
-    grams = data[3:] | data[2:-1] << 8 | data[1:-2] << 16 | data[:-3] << 24
-    size = np.array([len(t) for t in texts], dtype=np.int64)
-    start = np.cumsum(size + DEPTH) - size - DEPTH
-    return grams, start, start + size + 1
-
-
-def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Counts of words (``word``) and of contexts with the byte that follows (``gram``)."""
+    data = np.frombuffer(gap + b"".join([t + gap for t in texts]), dtype=np.uint8).astype(np.int64)
+    grams = data[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        grams |= data[DEPTH - back:-back] << 8 * (DEPTH + 1 - back)
+    size = np.array([len(t) + 1 for t in texts], dtype=np.int64)
+    own = np.tile([True, False], len(texts)).repeat(
+        np.stack([size, np.full_like(size, DEPTH - 1)], axis=1).reshape(-1))
+    return grams[own], size
+
+
+def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sum of their counts."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def corpus_counts(docs: DataFrame, learn: Column, text_col: str = "text") -> DataFrame:
+    """Counts of words (``word``) and of contexts with the byte that follows (``gram``) in
+    the rows where ``learn`` holds; grams that only other rows have count 0."""
     ship_package(docs.sparkSession)
 
     def table(words, grams, counts):
-        n = len(words) + len(grams)
         return pa.RecordBatch.from_arrays(
             [pa.array([*words, *[None] * len(grams)], pa.binary()),
              pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(grams, pa.int64())]),
              pa.concat_arrays([pa.array(list(words.values()), pa.int64()), pa.array(counts, pa.int64())])],
-            names=["word", "gram", "n"]) if n else None
+            names=["word", "gram", "n"])
 
     def run(batches):
-        words, grams, counts = Counter(), np.empty(0, np.uint32), np.empty(0, np.int64)
+        none = np.empty(0, np.int64)
+        words, grams, counts = Counter(), none, none
         for batch in batches:
+            learnt = batch.column(1).to_pylist()
             texts = [(t or "").encode().lower() for t in batch.column(0).to_pylist()]
-            for a, b in bounded_slices(texts):
-                for text in texts[a:b]:
-                    words.update(text.split())
-                words[END_TOKEN] += b - a
-                found, start, end = _codes(texts[a:b])
-                counted = np.ones(len(found), dtype=bool)
-                for k in range(DEPTH - 1):  # the marks after a text's end mark
-                    counted[(end + k)[end + k < len(found)]] = False
-                own, n = np.unique(found[counted], return_counts=True)
-                both = np.concatenate([grams, own])
-                order = np.argsort(both, kind="stable")
-                both, n = both[order], np.concatenate([counts, n])[order]
-                first = np.flatnonzero(np.diff(both, prepend=both[0] ^ 1))
-                grams, counts = both[first], np.add.reduceat(n, first)
-                if len(words) + len(grams) > 1_500_000:
-                    yield table(words, grams, counts)
-                    words, grams, counts = Counter(), grams[:0], counts[:0]
-        if len(words) + len(grams):
-            yield table(words, grams, counts)
-
-    return docs.select(text_col).mapInArrow(run, "word binary, gram long, n long").groupBy(
-        "word", "gram").agg(F.sum("n").alias("n"))
+            for teaches in (True, False):
+                chosen = [t for t, own in zip(texts, learnt) if own == teaches]
+                for a, b in bounded_slices(chosen):
+                    if teaches:
+                        for text in chosen[a:b]:
+                            words.update(text.split())
+                        words[END_TOKEN] += b - a
+                    own, n = np.unique(_grams(chosen[a:b])[0], return_counts=True)
+                    grams, counts = _merge(np.concatenate([grams, own]),
+                                           np.concatenate([counts, n * teaches]))
+                    if len(words) > 1_000_000:
+                        yield table(words, none, none)
+                        words = Counter()
+                    if len(grams) > 4_000_000:
+                        yield table({}, grams, counts)
+                        grams, counts = none, none
+        yield table(words, grams, counts)
+
+    return docs.select(text_col, F.coalesce(learn, F.lit(False))).mapInArrow(
+        run, "word binary, gram long, n long").groupBy("word", "gram").agg(F.sum("n").alias("n"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -95,110 +116,171 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
 
 
 def _log_evidence(n: np.ndarray) -> np.ndarray:
-    """ln of the Krichevsky-Trofimov probability of bits with counts ``n[..., 0:2]``."""
-    return (_log_gamma(n[..., 0] + 0.5) + _log_gamma(n[..., 1] + 0.5)
-            - np.log(np.pi) - _log_gamma(n.sum(axis=-1) + 1.0))
+    """ln of the Krichevsky-Trofimov probability of bits with counts ``n[0]`` and ``n[1]``."""
+    return _log_gamma(n[0] + 0.5) + _log_gamma(n[1] + 0.5) - np.log(np.pi) - _log_gamma(n.sum(axis=0) + 1.0)
 
 
 def _estimate(n: np.ndarray) -> np.ndarray:
-    return (n[..., 1] + 0.5) / (n.sum(axis=-1) + 1.0)
-
-
-class ContextTree:
-    """``state`` maps the last three bytes to a kept context, ``log10`` a context and byte
-    to the byte's log10 probability."""
-
-    def __init__(self, depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray):
-        """Counts of each kept context (``depth`` 0 has one context, 0) and following byte."""
-        key = depth.astype(np.int64) << 24 | context
-        keys, row = np.unique(np.concatenate([[0], key]), return_inverse=True)
-        counts = np.zeros((len(keys), 256))
-        np.add.at(counts, (row[1:], byte), count)
-        level, context = keys >> 24, keys & 0xFFFFFF
-        parent = np.searchsorted(keys, (level - 1) << 24 | context & (1 << 8 * np.maximum(level - 1, 0)) - 1)
-        rest = counts.copy()  # what follows contexts whose longer forms are not kept
-        np.subtract.at(rest, parent[1:], counts[1:])
-        self.state = np.zeros(1 << 8 * DEPTH, dtype=np.uint16)
-        for d in range(1, DEPTH + 1):
-            full = self.state.reshape(-1, 1 << 8 * d)
-            full[:, context[level == d]] = np.flatnonzero(level == d)
-        self.log10 = np.zeros((len(keys), 256), dtype=np.float32)
-        for bit in range(8):
-            split = lambda c: c.reshape(len(keys), 1 << bit, 2, -1).sum(axis=-1)
-            self.log10 += self._bit(split(counts), split(rest), level, parent).repeat(
-                1 << 7 - bit, axis=1)
-
-    @staticmethod
-    def _bit(own: np.ndarray, rest: np.ndarray, level: np.ndarray, parent: np.ndarray) -> np.ndarray:
-        """log10 of the mixed probability of both values of one binary decision."""
-        evidence = _log_evidence(own)
-        weighted = evidence.copy()
-        below = _log_evidence(rest)
-        for d in range(DEPTH - 1, -1, -1):
-            deeper = level == d + 1
-            np.add.at(below, parent[deeper], weighted[deeper])
-            here = level == d
-            weighted[here] = np.logaddexp(evidence[here], below[here]) - np.log(2)
-        # The share that stays at a node, and what the nodes above add on the way down.
-        stay = np.where((level < DEPTH)[:, None], np.exp(evidence - np.log(2) - weighted), 1.0)
-        reach, above = np.ones_like(stay), np.zeros_like(stay)
-        one = _estimate(own)
-        for d in range(DEPTH + 1):
-            here = level == d
-            if d:
-                reach[here], above[here] = reach[parent[here]], above[parent[here]]
-            above[here] += reach[here] * stay[here] * one[here]
-            reach[here] *= 1 - stay[here]
-        p = np.clip(above + reach * _estimate(rest), 1e-12, 1 - 1e-12)
-        return np.log10(np.stack([1 - p, p], axis=-1)).reshape(len(own), -1)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        grams, start, end = _codes(texts)
-        bits = self.log10.reshape(-1)[self.state[grams >> 8].astype(np.int64) << 8 | grams & 255]
-        total = np.concatenate([[0.0], np.cumsum(bits, dtype=np.float64)])
-        return total[end] - total[start]
-
-
-def learn_tree(counts: DataFrame) -> ContextTree:
-    """Fit the tree to ``corpus_counts``; only the kept contexts reach the driver."""
-    grams = counts.where(F.col("gram").isNotNull())
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("depth"),
-                 F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"))
-        for d in range(DEPTH + 1)]))
-    bytes_after = grams.select(depths.alias("c"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n"
-                               ).groupBy("c", "byte").agg(F.sum("n").alias("n"))
-    # At most 256 bytes follow a context.
-    kept = bytes_after.groupBy("c").agg(
-        F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("after")
-    ).where(F.col("total") * F.lit(CONTEXT_SHARE) >= total)
-    rows = kept.select("c.*", F.inline("after")).toPandas()
-    return ContextTree(*(rows[c].to_numpy(dtype=np.int64) for c in ("depth", "context", "byte", "n")))
-
-
-def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id",
+    return (n[1] + 0.5) / (n.sum(axis=0) + 1.0)
+
+
+def _sums(at: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(at, row) for row in n])
+
+
+class Decision:
+    """The context trees of one binary decision between two depths.
+
+    A node is a context and the bits already decided (``context << 8 | bits``);
+    ``n`` holds how often 0 and 1 followed at the nodes of depth ``bottom``, and
+    ``contexts`` the number of bytes after each context, by depth. ``weight`` replaces
+    the evidence of the lowest nodes where deeper ones have been weighted before.
+    """
+
+    def __init__(self, node: np.ndarray, n: np.ndarray, top: int, bottom: int,
+                 contexts: dict[int, tuple[np.ndarray, np.ndarray]], weight: np.ndarray | None = None):
+        self.levels = []
+        below = None
+        for depth in range(bottom, top - 1, -1):
+            evidence = _log_evidence(n)
+            if below is None:
+                weighted, rest = evidence if weight is None else weight, None
+            else:
+                weighted = np.logaddexp(evidence, below + _log_evidence(rest)) - LN2
+            keys, totals = contexts[depth]
+            kept = totals[np.searchsorted(keys, node >> 8)] >= MIN_COUNT if depth else np.ones(len(node), bool)
+            parents, parent = np.unique(node >> 16 << 8 | node & 255, return_inverse=True)
+            self.levels.append((evidence, weighted, n, rest, kept, parent))
+            if depth == top:
+                self.node, self.weight = node, weighted
+            below = np.bincount(parent, weighted * kept)
+            node, n, rest = parents, _sums(parent, n), _sums(parent, n * ~kept)
+        self.levels.reverse()
+
+    def descend(self, reach: np.ndarray, above: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+        """From the share of the mixture that reaches the top nodes, and the part of the
+        estimate mixed above them, to the same for the lowest nodes; ``whole`` adds these too."""
+        for i, (evidence, weighted, n, rest, kept, parent) in enumerate(self.levels):
+            lowest = i == len(self.levels) - 1
+            if i:  # below a context that is not kept, the estimate is that of its pooled siblings
+                reach, above = np.where(kept, reach[parent], 0), np.where(kept, above[parent], pooled[parent])
+            if lowest and not whole:
+                break
+            stay = 1.0 if lowest else np.exp(evidence - LN2 - weighted)
+            above = above + reach * stay * _estimate(n)
+            reach = reach * (1 - stay)
+            if not lowest:
+                pooled = above + reach * np.where(rest.sum(axis=0) > 0, _estimate(rest), _estimate(n))
+        return reach, above
+
+
+def _context_totals(context: np.ndarray, n: np.ndarray, top: int, bottom: int) -> dict:
+    levels = {}
+    for depth in range(bottom, top - 1, -1):
+        levels[depth] = context, n = _merge(context, n)
+        context = context >> 8
+    return levels
+
+
+def _decisions(gram: np.ndarray, n: np.ndarray):
+    """For each bit of a byte: the place of every gram among the lowest nodes, its bit, and
+    the trees below the branches' first contexts."""
+    contexts = _context_totals(gram >> 8, n, BRANCH, DEPTH)
+    for bit in range(8):
+        node, at = np.unique(gram >> 8 << 8 | (gram & 255) >> 8 - bit, return_inverse=True)
+        one = gram >> 7 - bit & 1
+        yield at, one, Decision(node, _sums(at, np.stack([n * (1 - one), n * one])), BRANCH, DEPTH, contexts)
+
+
+def mix_above_branches(tops: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit: the nodes where the branches start, the share of the mixture that
+    reaches them and what is mixed above them."""
+    tops = tops.sort_values(["bit", "node"])
+    first = tops[tops["bit"] == 0]
+    contexts = _context_totals(first["node"].to_numpy() >> 8, (first["zeros"] + first["ones"]).to_numpy(), 0, BRANCH)
+    mixed = []
+    for bit in range(8):
+        own = tops[tops["bit"] == bit]
+        node = own["node"].to_numpy()
+        above = Decision(node, own[["zeros", "ones"]].to_numpy().T, 0, BRANCH, contexts, own["weight"].to_numpy())
+        start = np.ones(len(above.node))
+        mixed.append((node, *above.descend(start, 0 * start, whole=False)))
+    return mixed
+
+
+def learn_tree(counts: DataFrame) -> DataFrame:
+    """The log10 probability of each ``gram`` of ``corpus_counts``: of its byte in its context."""
+    spark = counts.sparkSession
+    grams = counts.where(F.col("gram").isNotNull()).select("gram", "n")
+    tasks = grams.count() // BRANCH_ROWS + 1
+    branches = grams.groupBy(F.pmod(F.hash(F.shiftright("gram", 8 * (DEPTH + 1 - BRANCH))), F.lit(tasks)))
+
+    def columns(table):
+        gram, n = (table.column(c).to_numpy() for c in ("gram", "n"))
+        order = np.argsort(gram)
+        return gram[order], n[order]
+
+    def weigh(table):
+        parts = []
+        for bit, (_, _, trees) in enumerate(_decisions(*columns(table))):
+            zeros, ones = trees.levels[0][2]
+            parts.append(pd.DataFrame({"bit": bit, "node": trees.node, "zeros": zeros, "ones": ones,
+                                       "weight": trees.weight}))
+        return pa.Table.from_pandas(pd.concat(parts), preserve_index=False)
+
+    tops = branches.applyInArrow(weigh, "bit long, node long, zeros double, ones double, weight double").toPandas()
+    shared = spark.sparkContext.broadcast(mix_above_branches(tops))
+
+    def mix(table):
+        gram, n = columns(table)
+        log10 = np.zeros(len(gram))
+        for (at, one, trees), (node, reach, above) in zip(_decisions(gram, n), shared.value):
+            start = np.searchsorted(node, trees.node)
+            p = trees.descend(reach[start], above[start], whole=True)[1][at]
+            log10 += np.log10(np.clip(np.where(one == 1, p, 1 - p), 1e-12, 1))
+        return pa.table({"gram": gram, "n": n, "log10": log10})
+
+    return branches.applyInArrow(mix, "gram long, n long, log10 double")
+
+
+def _binary_keys(grams: np.ndarray) -> pa.Array:
+    """Grams as binary values that no word equals: a space, then context and byte."""
+    width = DEPTH + 2
+    keys = np.full((len(grams), width), ord(" "), dtype=np.uint8)
+    keys[:, 1:] = grams.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 1 - width:]
+    offsets = np.arange(len(grams) + 1, dtype=np.int32) * width
+    return pa.Array.from_buffers(pa.binary(), len(grams), [None, pa.py_buffer(offsets), pa.py_buffer(keys)])
+
+
+def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """Score every text of ``docs`` by models learnt from ``training``.
+    """Score every text of ``docs`` by models learnt from the rows where ``learn`` holds.
 
-    Per document: ``n_tokens`` (words and one end), ``n_known`` (seen in training),
+    Per row of ``docs``: ``n_tokens`` (words and one end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word
-    frequencies) and ``score`` (by the context tree).
+    frequencies), ``score`` (by the context tree) and ``bits_per_byte`` (the tree's code
+    length, the end mark counted as a byte). A null text is an empty one, repeated rows
+    and rows without an id are scored one by one, and an empty table gives no rows.
     """
-    counts = cut_lineage(corpus_counts(training, text_col))
+    counts = cut_lineage(corpus_counts(docs, learn, text_col))
     words = counts.where(F.col("word").isNotNull()).select("word", "n")
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     floor = n + 0.1 * (distinct + 1)
-    frequent = words.where(F.col("n") * FREQUENT_SHARE >= n)
-    known = frequent.toPandas()
+    frequent_word = F.col("n") >= n / FREQUENT_SHARE
+    known = words.where(frequent_word).toPandas()
+    tree = cut_lineage(learn_tree(counts))
+    n_bytes = tree.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent_gram = (F.col("n") > 0) & (F.col("n") >= n_bytes / FREQUENT_GRAM_SHARE)
+    grams = tree.where(frequent_gram).select("gram", "log10").toPandas().sort_values("gram")
     shared = docs.sparkSession.sparkContext.broadcast(
-        (learn_tree(counts), dict(zip(map(bytes, known["word"]), np.log10((known["n"] + 0.1) / floor)))))
+        (dict(zip(map(bytes, known["word"]), np.log10((known["n"] + 0.1) / floor))),
+         np.append(grams["gram"].to_numpy(np.int64), -1), np.append(grams["log10"].to_numpy(float), 0.0)))
 
     def run(batches):
-        tree, frequent = shared.value
+        frequent, known_grams, log10 = shared.value
         log = frequent.get
         for batch in batches:
-            texts = [(t or "").encode().lower() for t in batch.column(1).to_pylist()]
+            texts = [(t or "").encode().lower() for t in batch.column(2).to_pylist()]
             for a, b in bounded_slices(texts):
                 owner, rare, times = [], [], []
                 sizes, seen, sums = [], [], []
@@ -214,30 +296,43 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
                     rare += missing
                     times += missing.values()
                 m = b - a
-                scores = tree.score(texts[a:b])
-                rows = pa.array([*range(a, b), *owner], pa.int64())
-                pad = pa.nulls(len(rare), pa.int64())
-                # One row for the text itself, under a key that is no word, and one per rarer word.
+                found, length = _grams(texts[a:b])
+                at = np.searchsorted(known_grams[:-1], found)
+                hit = known_grams[at] == found
+                scores = np.add.reduceat(np.where(hit, log10[at], 0.0), np.cumsum(length) - length)
+                other = np.flatnonzero(~hit)
+                rows = np.concatenate([np.arange(a, b), np.array(owner, np.int64),
+                                       np.arange(a, b).repeat(length)[other]])
+                pad = len(rows) - m
+                filled = lambda values, kind: pa.concat_arrays([pa.array(values, kind), pa.nulls(pad, kind)])
+                # One row for the text itself, under a key that is no word, and one per rarer word or gram.
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows),
-                     pa.array([*(b" %d" % i for i in range(m)), *rare], pa.binary()),
-                     pa.concat_arrays([pa.nulls(m, pa.int64()), pa.array(times, pa.int64())]),
-                     pa.concat_arrays([pa.array(sizes, pa.int64()), pad]),
-                     pa.concat_arrays([pa.array(seen, pa.int64()), pad]),
-                     pa.concat_arrays([pa.array(sums, pa.float64()), pad.cast(pa.float64())]),
-                     pa.concat_arrays([pa.array(scores, pa.float64()), pad.cast(pa.float64())])],
-                    names=["id", "word", "times", "n_tokens", "n_known", "base", "score"])
+                    [batch.column(0).take(pa.array(rows)),
+                     pa.concat_arrays([batch.column(1).slice(a, m), pa.nulls(pad, batch.column(1).type)]),
+                     pa.concat_arrays([pa.array([*(b"\n%d" % i for i in range(m)), *rare], pa.binary()),
+                                       _binary_keys(found[other])]),
+                     pa.concat_arrays([pa.nulls(m, pa.int64()), pa.array(times, pa.int64()),
+                                       pa.nulls(len(other), pa.int64())]),
+                     filled(sizes, pa.int64()), filled(seen, pa.int64()), filled(length, pa.int64()),
+                     filled(sums, pa.float64()), filled(scores, pa.float64())],
+                    names=["row", "id", "key", "times", "n_tokens", "n_known", "n_bytes", "base", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, word binary, times long, n_tokens long, n_known long, base double, score double")
-    rare = words.where(F.col("n") * FREQUENT_SHARE < n).withColumnRenamed("n", "count")
-    joined = rows.join(rare, "word", "left")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), id_col, text_col).mapInArrow(
+        run, f"row long, id {kind}, key binary, times long, n_tokens long, n_known long, n_bytes long, "
+             "base double, score double")
+    gram_key = F.unhex(F.concat(F.lit("20"), F.lpad(F.hex("gram"), 2 * (DEPTH + 1), "0")))
+    rare = words.where(~frequent_word).select(
+        F.col("word").alias("key"), F.col("n").alias("count"), F.lit(None).cast("double").alias("log10")
+    ).unionAll(tree.where(~frequent_gram).select(gram_key, F.lit(None).cast("long"), "log10"))
+    joined = rows.join(rare, "key", "left")
     log = F.log10((F.coalesce("count", F.lit(0)) + 0.1) / floor)
-    return joined.groupBy(F.col("id").alias(id_col)).agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.coalesce(F.sum(F.when(F.col("count").isNotNull(), F.col("times"))), F.lit(0))
-         ).alias("n_known"),
+    total = lambda values: F.coalesce(F.sum(values), F.lit(0))
+    return joined.groupBy("row").agg(
+        F.max("id").alias(id_col), F.sum("n_tokens").alias("n_tokens"),
+        (F.sum("n_known") + total(F.when(F.col("count").isNotNull(), F.col("times")))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.sum("base") + F.coalesce(F.sum(F.col("times") * log), F.lit(0.0))).alias("base_score"),
-        F.sum("score").alias("score"))
+        (F.sum("base") + total(F.col("times") * log)).alias("base_score"),
+        (F.sum("score") + total("log10")).alias("score"), F.sum("n_bytes").alias("n_bytes")
+    ).select(id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score",
+             (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"))

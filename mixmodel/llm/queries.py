@@ -55,9 +55,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document; a tenth of them is held out of training."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    scores = score_by_contexts(docs, docs.where(_fold(10) != 0))
+    scores = score_by_contexts(docs, _fold(10) != 0)
     return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
-                         "train_tokens", "base_score", "score")
+                         "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 def document_bpe_ids(spark: SparkSession, data_dir: str) -> DataFrame:

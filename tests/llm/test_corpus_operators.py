@@ -1,6 +1,8 @@
 """Operators of the corpus package on small invented rows, against plain restatements."""
 
+import functools
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -92,16 +94,82 @@ def test_library_encoder_equals_whole_text_encoding():
 
 def test_context_tree_is_a_distribution_and_prefers_its_language(spark):
     docs = table(spark, ["the cat sat on the mat"] * 20 + ["the dog", None, "zq xj"])
-    rows = {r.doc_id: r for r in context_tree.score_documents(docs, docs.where("doc_id < 20")).collect()}
+    learn = F.col("doc_id") < 20
+    rows = {r.doc_id: r for r in context_tree.score_documents(docs, learn).collect()}
     assert len(rows) == 23 and rows[0].train_tokens == 140
     floor = 140 + 0.1 * 7
     expected = 2 * np.log10(40.1 / floor) + 4 * np.log10(20.1 / floor) + np.log10(20.1 / floor)
     assert rows[0].base_score == pytest.approx(expected)
     assert (rows[22].n_tokens, rows[22].n_known, rows[21].n_tokens) == (3, 1, 1)
     assert rows[20].score / 8 > rows[22].score / 6
-    counts = context_tree.corpus_counts(docs.where("doc_id < 20"))
-    tree = context_tree.learn_tree(counts)
-    assert np.allclose((10.0 ** tree.log10).sum(axis=1), 1, atol=1e-4)
+    assert rows[20].bits_per_byte == pytest.approx(-rows[20].score * np.log2(10) / 8)
+    counts = context_tree.corpus_counts(docs, learn).where("gram is not null")
+    contexts = counts.select(F.shiftright("gram", 8).alias("context")).distinct()
+    every_byte = contexts.select(F.explode(F.sequence(F.lit(0), F.lit(255))).alias("byte"), "context").select(
+        F.lit(None).cast("binary").alias("word"), F.expr("context * 256 + byte").alias("gram"), F.lit(0).alias("n"))
+    whole = counts.unionAll(every_byte).groupBy("word", "gram").agg(F.sum("n").alias("n"))
+    sums = context_tree.learn_tree(whole).groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "log10")))
+    assert np.allclose([r[1] for r in sums.collect()], 1)
+
+
+def weighted_log10(training, text, depth=5, min_count=2):
+    """A text's log10 probability, straight from the definition of the context tree."""
+    edge = b"\xff" * depth
+
+    def places(t):
+        t = edge + t.encode().lower() + b"\xff"
+        return [(t[i - depth:i][::-1], format(t[i], "08b")) for i in range(depth, len(t))]
+
+    seen = [p for t in training for p in places(t)]
+    follow = lambda context, bits, at: [b[len(bits)] for c, b in at if c.startswith(context) and b.startswith(bits)]
+    evidence = lambda f: (math.lgamma(f.count("0") + 0.5) + math.lgamma(f.count("1") + 0.5)
+                          - math.log(math.pi) - math.lgamma(len(f) + 1))
+    estimate = lambda f, bit: (f.count(bit) + 0.5) / (len(f) + 1)
+
+    @functools.cache
+    def node(context, bits):
+        """Own evidence, weighted evidence, what followed here and in rarer longer contexts."""
+        at = [(c, b) for c, b in seen if c.startswith(context)]
+        own = follow(context, bits, at)
+        if len(context) == depth:
+            return evidence(own), evidence(own), own, []
+        longer = Counter(c[:len(context) + 1] for c, _ in at)
+        rest = [f for c, n in longer.items() if n < min_count for f in follow(c, bits, at)]
+        below = evidence(rest) + sum(node(c, bits)[1] for c, n in longer.items() if n >= min_count)
+        return evidence(own), np.logaddexp(evidence(own), below) - math.log(2), own, rest
+
+    def probability(context, bits, bit, length=0):
+        own, weighted, follows, rest = node(context[:length], bits)
+        if length == depth:
+            return estimate(follows, bit)
+        stay = math.exp(own - weighted) / 2
+        if sum(c.startswith(context[:length + 1]) for c, _ in seen) >= min_count:
+            deeper = probability(context, bits, bit, length + 1)
+        else:
+            deeper = estimate(rest or follows, bit)
+        return stay * estimate(follows, bit) + (1 - stay) * deeper
+
+    return sum(math.log10(probability(c, b[:i], b[i])) for c, b in places(text) for i in range(8))
+
+
+@pytest.mark.parametrize("share", [2**23, 8])
+def test_context_tree_equals_its_definition(spark, monkeypatch, share):
+    monkeypatch.setattr(context_tree, "FREQUENT_GRAM_SHARE", share)  # 8: most bytes meet the tree in a join
+    texts = ["The cat sat", "the mat\nthe hat", "", "zé zé  cat", "a cat's hat sat", "zebra é", None, "the mat"]
+    docs = table(spark, texts)
+    found = {r.doc_id: r.score for r in context_tree.score_documents(docs, F.col("doc_id") < 4).collect()}
+    for i, text in enumerate(texts):
+        assert found[i] == pytest.approx(weighted_log10(texts[:4], text or "")), text
+
+
+def test_repeated_rows_are_scored_one_by_one(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (2, "c")],
+                                 "doc_id long, text string")
+    rows = context_tree.score_documents(docs, F.col("doc_id") == 1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in rows) == [
+        (0, 1, 1), (0, 3, 3), (1, 3, 3), (1, 3, 3), (2, 2, 1)]
+    nothing_learnt = context_tree.score_documents(docs, F.lit(False)).collect()
+    assert [r.bits_per_byte for r in nothing_learnt] == pytest.approx([8] * 5)
 
 
 def test_top_k_equals_brute_force(spark):
@@ -303,7 +371,7 @@ def test_empty_tables(spark):
     assert quality_rules.quality_ledger(empty).count() == 0
     assert line_dedup.drop_common_lines(empty).count() == 0
     assert ngram_join.similar_documents(empty).count() == 0
-    assert context_tree.score_documents(empty, empty).count() == 0
+    assert context_tree.score_documents(empty, F.lit(True)).count() == 0
     assert packing.pack_documents(empty, folder_file("byte_bpe_50k.json")).count() == 0
     assert language_id.identify_languages(empty, language_id.learn_dictionaries(
         empty.withColumn("lang", F.lit(None).cast("string")))).count() == 0
