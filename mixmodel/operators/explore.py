@@ -56,7 +56,7 @@ def sale_lines_by_week(tagged: DataFrame) -> DataFrame:
 
 def avg_discount_by_week(tagged: DataFrame) -> DataFrame:
     return tagged.groupBy("week").agg(
-        (F.sum("promotion_off_sum") / F.sum("lines")).alias("promotion_off"))
+        F.try_divide(F.sum("promotion_off_sum"), F.sum("priced_lines")).alias("promotion_off"))
 
 
 def gmv_by_week(tagged: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def discount_vs_revenue(tagged: DataFrame) -> DataFrame:
     """Mean discount beside revenue per week, both from the same lines in one
     aggregation (no join)."""
     return tagged.groupBy("week").agg(
-        (F.sum("promotion_off_sum") / F.sum("lines")).alias("promotion_off"),
+        F.try_divide(F.sum("promotion_off_sum"), F.sum("priced_lines")).alias("promotion_off"),
         F.sum("gmv").cast("double").alias("gmv"))
 
 

@@ -19,7 +19,8 @@ from mixmodel import config
 from mixmodel.functions import prices
 from mixmodel.operators.joins import size_checked_broadcast
 
-# Additive measures of the rollup. Means are rebuilt as sum / lines.
+# Additive measures of the rollup. Means are rebuilt as sum / lines, those of prices and
+# discounts as sum / priced_lines: a line without units has no unit price.
 ROLLUP_SUMS: dict[str, str] = {
     "gmv": "gmv",
     "units": "units",
@@ -38,6 +39,7 @@ MEAN_SOURCES: dict[str, str] = {
     "list_price": "list_price_sum",
     "promotion_off": "promotion_off_sum",
 }
+PRICE_MEANS = ("list_price", "promotion_off")
 
 
 def rollup_lines(clean: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS) -> DataFrame:
@@ -49,7 +51,7 @@ def rollup_lines(clean: DataFrame, keys: Sequence[str] = config.SEGMENT_KEYS) ->
     sums = [F.sum(src).alias(name) for name, src in ROLLUP_SUMS.items()]
     return (clean.groupBy(*keys, "week", "year", "month",
                           F.year("order_ts").alias("order_year"), "vertical")
-            .agg(F.count(F.lit(1)).alias("lines"),
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("list_price").alias("priced_lines"),
                  F.sum(F.when(F.col("is_cod") == 1, F.col("units")).otherwise(0)).alias("cod_units"),
                  *sums))
 
@@ -116,7 +118,7 @@ def weekly_panel(tagged: DataFrame, nps: DataFrame, media: DataFrame,
         F.sum("sale_lines").cast("bigint").alias("special_sale"),
     ]
     aggs += [F.sum(F.col(t) * F.col("lines")).cast("bigint").alias(t) for t in config.TAG_COLUMNS]
-    aggs += [(F.sum(src) / F.sum("lines")).cast("double").alias(name)
-             for name, src in MEAN_SOURCES.items()]
+    aggs += [F.try_divide(F.sum(src), F.sum("priced_lines" if name in PRICE_MEANS else "lines"))
+             .cast("double").alias(name) for name, src in MEAN_SOURCES.items()]
     aggs += [F.max(c).cast("double").alias(c) for c in config.MAX_COLUMNS]
     return enriched.groupBy(*keys, "week").agg(*aggs).select(*keys, *config.PANEL_COLUMNS)

@@ -270,7 +270,7 @@ def test_scorecard_and_elasticity_shapes(spark, small_dir):
     card = families.model_scorecard(spark, small_dir).collect()
     assert len(card) == 12
     for r in card:
-        assert r.n_train + len(r.test_weeks) >= r.n_train
+        assert r.n_train > len(r.test_weeks) > 0
         assert r.train_r2 is None or 0.0 <= r.train_r2 <= 1.0
     ranks = families.rank_elasticities(spark, small_dir).collect()
     for (fam, seg), group in itertools.groupby(
@@ -283,6 +283,57 @@ def test_scorecard_and_elasticity_shapes(spark, small_dir):
         assert all(r.polarity == ("Positive" if r.elasticity > 0 else "Negative") for r in group)
 
 
+def _z_scored(rows):
+    """Rows of one segment with every predictor scaled, and the raw means and deviations."""
+    out, scale = [dict(r) for r in rows], {}
+    for c in rows[0].keys() - {"sub_category", "week", "gmv"}:
+        values = [r[c] for r in rows if r[c] is not None]
+        sd = np.std(values, ddof=1) if len(values) > 1 else 0.0
+        scale[c] = sd
+        for r in out:
+            r[c] = (r[c] - np.mean(values)) / sd if sd and r[c] is not None else None
+    return out, scale
+
+
+def test_final_models_equal_numpy_refits(spark, small_dir, scaled, split):
+    """Estimates, both R squared and elasticities of all twelve models, refitted from rows."""
+    lag = _segments([r.asDict() for r in panels.lag_panel_build(spark, small_dir).collect()])
+    logged = _segments([r.asDict() for r in panels.log_transform(spark, small_dir).collect()])
+    fits, cards, effects = {}, {}, {}
+    for r in families.final_model_fits(spark, small_dir).collect():
+        fits.setdefault((r.family, r.sub_category), {})[r.term] = r
+    for r in families.model_scorecard(spark, small_dir).collect():
+        cards[r.family, r.sub_category] = r
+    for r in families.elasticity(spark, small_dir).collect():
+        effects.setdefault((r.family, r.sub_category), {})[r.term] = r
+    assert len(fits) == len(cards) == 12 and len(effects) == 6
+    for (family, seg), terms in fits.items():
+        lag_family = family in ("koyck", "distributed_lag")
+        rows, sd = _z_scored(lag[seg]) if lag_family else (
+            {"linear": _segments(scaled), "multiplicative": logged}[family][seg], {})
+        used, x, y, rows = _design(rows, families.FINAL_MODELS[family][seg])
+        train = np.array([split[seg, r["week"]] for r in rows])
+        keep, beta, a = _lstsq(x[train], y[train])
+        names = [config.INTERCEPT, *[used[j] for j in keep]]
+        assert set(terms) == set(names)
+        assert [terms[t].estimate for t in names] == pytest.approx(list(beta), rel=1e-5)
+        assert terms[config.INTERCEPT].train_weeks == [r["week"] for r, t in zip(rows, train) if t]
+        card = cards[family, seg]
+        residual = y[train] - a @ beta
+        r2 = 1 - residual @ residual / np.sum((y[train] - y[train].mean()) ** 2)
+        assert (card.n_train, card.train_r2) == (train.sum(), pytest.approx(r2, abs=1e-6))
+        predicted = beta[0] + x[~train][:, keep] @ beta[1:]
+        assert card.test_r2 == pytest.approx(np.corrcoef(predicted, y[~train])[0, 1] ** 2, abs=1e-5)
+        if lag_family:
+            raw = {r["week"]: r for r in lag[seg]}
+            weeks = [r["week"] for r, t in zip(rows, train) if t]
+            for b, j in zip(beta[1:], keep):
+                found, term = effects[family, seg][used[j]], used[j]
+                assert found.elasticity == pytest.approx(b * x[train][:, j].mean() / y[train].mean(), rel=1e-4, abs=1e-9)
+                mean = np.mean([raw[w][term] for w in weeks])
+                assert found.elasticity_raw == pytest.approx(b / sd[term] * mean / y[train].mean(), rel=1e-4, abs=1e-9)
+
+
 @pytest.mark.parametrize("family", families.FAMILIES)
 def test_model_job_runs_for_every_segment(spark, small_dir, family):
     out = families.model_job(spark, small_dir, family).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mixmodel import config
 from mixmodel.functions.distributions import f_upper_p, t_quantile, t_two_sided_p
-from mixmodel.operators import (cleaning, design, models, panel, profile, regression, timeseries,
+from mixmodel.operators import (cleaning, design, explore, models, panel, profile, regression, timeseries,
                                 trends)
 from mixmodel.sources import schemas, sheets
 
@@ -51,6 +51,24 @@ def test_cleaning_rules(spark):
     assert all(r.special_sale == 1 for r in out.values())
 
 
+def test_lines_without_units_do_not_lower_mean_prices(spark):
+    rows = [_line(order_item_id=1, gmv=80.0), _line(order_item_id=2, gmv=60.0),
+            _line(order_item_id=3, gmv=0.0, units=0),
+            _line(order_item_id=4, gmv=0.0, units=0, order_date="2015-08-20 10:00:00")]
+    calendar = spark.createDataFrame([], "sale_date date")
+    clean = cleaning.clean_order_lines(spark.createDataFrame(rows, schemas.ORDER_LINES), calendar)
+    products = spark.createDataFrame([("V", 10)], "vertical string, frequency long")
+    tagged = panel.tag_rollup(panel.rollup_lines(clean), products)
+    nps = spark.createDataFrame([(2015, 8, 50.0)], "year int, month int, nps double")
+    media = nps.select("year", "month", *[F.lit(1.0).alias(c) for c in config.CHANNELS])
+    first, last = panel.weekly_panel(tagged, nps, media).orderBy("week").collect()
+    assert (first.list_price, first.promotion_off) == (70.0, pytest.approx(0.3))
+    assert (first.product_mrp, last.product_mrp) == (100.0, 100.0)
+    assert last.list_price is None and last.promotion_off is None
+    for job in (explore.avg_discount_by_week, explore.discount_vs_revenue):
+        assert [r.promotion_off for r in job(tagged).orderBy("week").collect()] == [pytest.approx(0.3), None]
+
+
 def test_continuous_week(spark):
     days = ["2015-07-01", "2015-07-02", "2015-10-15", "2015-10-21", "2015-12-30", "2015-12-31",
             "2016-01-01", "2016-06-30"]
